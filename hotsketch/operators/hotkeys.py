@@ -12,20 +12,26 @@ bounded "evict the smallest" list ends with is exactly the top k by that
 last-arrival estimate.  The running counter values come from one window
 function over ``(group, shard, sketch row, column)`` ordered by time.
 
-To keep one hot cell from landing in a single task, each group is cut into
-``splits`` time slices: a slice's rows are numbered on their own, and the
-counts of earlier slices of the same cell (a small aggregate) are added on.
+To keep one long, busy group from landing in a single task, it can be cut
+into time slices: a slice's rows are numbered on their own, and the counts
+of earlier slices of the same cell (a small aggregate) are added on.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hotsketch.functions.hashing import bucket_array
 from hotsketch.operators.sketch import Sketch, SketchShape, estimate, key_columns
+from hotsketch.session import ensure_checkpoint_dir
+
+
+SLICE_SECONDS = 600
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,8 @@ class HotKeyParams:
 
     ``size_s``/``slide_s`` are the sliding window in seconds; ``splits`` is the
     number of time slices per window used to parallelise running counts.
+    By default windows are cut into slices of ten minutes, so short windows
+    stay whole and a day-long group is spread over 144 tasks.
     """
 
     width: int = 10
@@ -42,16 +50,20 @@ class HotKeyParams:
     k: int = 2
     size_s: float = 10
     slide_s: float = 5
-    splits: int = 16
+    splits: int | None = None
 
     def __post_init__(self) -> None:
         if self.k < 1:
             raise ValueError("k must be at least 1")
         if self.shards < 1:
             raise ValueError("shards must be at least 1")
-        if self.splits < 1:
+        if self.splits is not None and self.splits < 1:
             raise ValueError("splits must be at least 1")
 
+    @property
+    def slices(self) -> int:
+        return self.splits if self.splits is not None else max(1, math.ceil(self.size_s / SLICE_SECONDS))
+
     @property
     def shape(self) -> SketchShape:
         return SketchShape(self.width, self.depth)
@@ -76,6 +88,26 @@ def time_slice(ts: Column, start: Column, length_s: float, splits: int) -> Colum
     return F.least(F.floor(offset * F.lit(splits) / F.lit(length_us)), F.lit(splits - 1)).cast("int")
 
 
+# Key tables up to this many keys are broadcast; above it each row hashes
+# its own key (no join), which costs more CPU but never ships a big table.
+BROADCAST_KEYS = 1_000_000
+
+
+def attach_key_columns(rows: DataFrame, key: str, shape: SketchShape) -> DataFrame:
+    """``rows`` with ``cols``, the key's column in every sketch row.
+
+    The distinct keys are hashed once and written out with ``checkpoint()``
+    (so they are computed a single time and counted exactly); the table is
+    broadcast when it holds at most ``BROADCAST_KEYS`` keys, otherwise the
+    hash is computed on every row.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    cols = key_columns(rows, key, shape).checkpoint()
+    if cols.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(cols), key)
+    return rows.withColumn("cols", bucket_array(F.col(key), shape.width, shape.depth))
+
+
 def running_estimates(
     rows: DataFrame,
     groups: Sequence[str],
@@ -88,36 +120,43 @@ def running_estimates(
 
     ``rows`` holds ``groups`` (including the shard), ``key``, the ``order``
     columns and optionally ``slice_col`` (a slice number that grows with the
-    order).  Returns ``(best, slice_counts)``:
+    order).  Returns ``(best, cell_counts)``:
 
     * ``best``: ``(*groups, key, estimate)``, each key's estimate just after
       its last arrival in its group;
-    * ``slice_counts``: ``(*groups, row, col, slice, n)``, rows per cell and
+    * ``cell_counts``: ``(*groups, slice, row, col, n)``, rows per cell and
       slice, from which whole-group sketches are summed.
+
+    Rows are hash-partitioned once by ``(*groups[, slice])``; the running
+    count window, the per-key folds and the counts all reuse that
+    partitioning, so only small per-key tables move after it.
     """
     g = list(groups)
-    sl = F.col(slice_col) if slice_col else F.lit(0)
-    cols = key_columns(rows, key, shape)
-    spread = (
-        rows.where(F.col(key).isNotNull())
-        .select(*g, key, *order, sl.alias("_slice"))
-        .join(cols, key)
-        .select(*g, key, *order, "_slice", F.posexplode_outer("cols").alias("row", "col"))
-        .withColumn("row", F.col("row").cast("int"))
+    sliced = slice_col is not None
+    base = rows.where(F.col(key).isNotNull()).select(
+        *g, key, *order, (F.col(slice_col) if sliced else F.lit(0)).alias("_slice")
     )
-    cell = [*g, "row", "col"]
-    slice_counts = spread.groupBy(*cell, "_slice").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy(*cell).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_counts.select(
-        *cell, "_slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset")
+    base = attach_key_columns(base, key, shape)
+    base = base.repartition(*g, "_slice") if sliced else base.repartition(*g)
+    spread = base.select(*g, "_slice", key, *order, F.posexplode_outer("cols").alias("row", "col")).withColumn(
+        "row", F.col("row").cast("int")
     )
-    within = Window.partitionBy(*cell, "_slice").orderBy(*order)
-    counted = spread.join(offsets, [*cell, "_slice"]).select(
-        *g, key, "row", (F.col("_offset") + F.row_number().over(within)).alias("_running")
+    within = Window.partitionBy(*g, "_slice", "row", "col").orderBy(*order)
+    per_key = (
+        spread.withColumn("_w", F.row_number().over(within))
+        .groupBy(*g, "_slice", key, "row", "col")
+        .agg(F.max("_w").alias("_w"), F.count(F.lit(1)).alias("n"))
     )
-    per_row = counted.groupBy(*g, key, "row").agg(F.max("_running").alias("_last"))
+    cell_counts = per_key.groupBy(*g, "_slice", "row", "col").agg(F.sum("n").alias("n"))
+    if sliced:
+        before = Window.partitionBy(*g, "row", "col").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = cell_counts.select(
+            *g, "_slice", "row", "col", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_off")
+        )
+        per_key = per_key.join(offsets, [*g, "_slice", "row", "col"]).withColumn("_w", F.col("_w") + F.col("_off"))
+    per_row = per_key.groupBy(*g, key, "row").agg(F.max("_w").alias("_last"))
     best = per_row.groupBy(*g, key).agg(F.min("_last").cast("long").alias("estimate"))
-    return best, slice_counts.withColumnRenamed("_slice", "slice")
+    return best, cell_counts.withColumnRenamed("_slice", "slice")
 
 
 def top_k(df: DataFrame, groups: Sequence[str], k: int | None, score: str = "estimate", key: str = "key") -> DataFrame:
@@ -154,12 +193,12 @@ def sharded_hot_keys(
     """
     g = list(groups)
     shape = params.shape
-    best, slice_counts = running_estimates(rows, [*g, shard], key, order, shape, slice_col)
+    best, cell_counts = running_estimates(rows, [*g, shard], key, order, shape, slice_col)
     local = top_k(best, [*g, shard], params.k, key=key).select(
         *g, F.col(shard).alias("shard"), "rank", F.col(key).alias("key"), "estimate"
     )
     pooled = local.groupBy(*g, "key").agg(F.count(F.lit(1)).cast("int").alias("shards"))
-    merged_cells = slice_counts.groupBy(*g, "row", "col").agg(F.sum("n").cast("long").alias("cnt"))
+    merged_cells = cell_counts.groupBy(*g, "row", "col").agg(F.sum("n").cast("long").alias("cnt"))
     merged = Sketch(merged_cells, shape, tuple(g))
     estimates = estimate(merged, pooled.select(*g, "key"), "key")
     ranked = top_k(estimates, g, None).select(*g, "rank", "key", "estimate")

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotsketch.functions.hashing import bucket_array
+from hotsketch.functions.hashing import bucket_array, murmur3_32
 
 HASH_NAME = "murmur3_x86_32"
 
@@ -60,6 +60,16 @@ def key_columns(keys: DataFrame, key: str, shape: SketchShape) -> DataFrame:
     return distinct.select(key, bucket_array(F.col(key), shape.width, shape.depth).alias("cols"))
 
 
+def key_hashes(keys: DataFrame, key: str, depth: int) -> DataFrame:
+    """``(key, row, h)``: the signed hash of each distinct non-null key with
+    every row's seed.  Columns for any width are ``pmod(h, width)``."""
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    hashes = F.transform(F.sequence(F.lit(0), F.lit(depth - 1)), lambda r: murmur3_32(F.col(key), r))
+    return distinct.select(key, F.posexplode_outer(hashes).alias("row", "h")).select(
+        key, F.col("row").cast("int").alias("row"), "h"
+    )
+
+
 def key_buckets(keys: DataFrame, key: str, shape: SketchShape) -> DataFrame:
     """``(key, row, col)``: one row per distinct key and sketch row."""
     return key_columns(keys, key, shape).select(key, F.posexplode_outer("cols").alias("row", "col")).select(

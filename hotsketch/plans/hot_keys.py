@@ -65,7 +65,7 @@ def windowed_rows(
         "key",
         F.col("_t").alias(time_col),
         *extra,
-        time_slice(F.col("_t"), F.col("_w.start"), params.size_s, params.splits).alias("slice"),
+        time_slice(F.col("_t"), F.col("_w.start"), params.size_s, params.slices).alias("slice"),
     )
 
 
@@ -78,7 +78,7 @@ def run_windows(
     order: Sequence[str] = BATCH_ORDER,
 ) -> HotKeyResult:
     rows = windowed_rows(purchases(spark, tables_dir), params, key, time_col, order)
-    return sharded_hot_keys(rows, WINDOW, "key", list(order), params, slice_col="slice")
+    return sharded_hot_keys(rows, WINDOW, "key", list(order), params, slice_col="slice" if params.slices > 1 else None)
 
 
 def _params(**kw) -> HotKeyParams:
@@ -153,14 +153,14 @@ def window_lists(ranked: DataFrame) -> DataFrame:
 
 def hot_products(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """Best-selling product codes per hourly window sliding by 30 minutes."""
-    defaults = dict(width=272, depth=5, shards=10, k=2, size_s=3600, slide_s=1800, splits=60)
+    defaults = dict(width=272, depth=5, shards=10, k=2, size_s=3600, slide_s=1800)
     defaults.update(kw)
     return run_windows(spark, tables_dir, _params(**defaults), key="product_id").ranked
 
 
-def hot_categories_by_department(spark: SparkSession, tables_dir: str, splits: int = 48, **kw) -> DataFrame:
+def hot_categories_by_department(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """Per department (first level of the raw path) and UTC day, the hot categories."""
-    params = _params(splits=splits, **kw)
+    params = _params(**{"size_s": 86400, "slide_s": 86400, **kw})
     ev = purchases(spark, tables_dir)
     rows = ev.where(F.col("category").isNotNull() & (F.col("category") != "")).select(
         department(F.col("category")).alias("department"),
@@ -170,7 +170,7 @@ def hot_categories_by_department(spark: SparkSession, tables_dir: str, splits: i
         *BATCH_ORDER,
     )
     rows = rows.withColumn(
-        "slice", time_slice(F.col("event_time"), day_start(F.col("day")), 86400, params.splits)
+        "slice", time_slice(F.col("event_time"), day_start(F.col("day")), 86400, params.slices)
     )
     res = sharded_hot_keys(rows, ["department", "day"], "key", list(BATCH_ORDER), params, slice_col="slice")
     return res.ranked
@@ -247,7 +247,8 @@ def candidate_k_tuning(spark: SparkSession, tables_dir: str, max_k: int = 10, **
     """
     params = _params(k=max_k, **kw)
     rows = windowed_rows(purchases(spark, tables_dir), params)
-    best, _ = running_estimates(rows, [*WINDOW, "shard"], "key", list(BATCH_ORDER), params.shape, "slice")
+    slice_col = "slice" if params.slices > 1 else None
+    best, _ = running_estimates(rows, [*WINDOW, "shard"], "key", list(BATCH_ORDER), params.shape, slice_col)
     shard_rank = top_k(best, [*WINDOW, "shard"], max_k)
     best_rank = shard_rank.groupBy(*WINDOW, "key").agg(F.min("rank").alias("_r"))
     exact = exact_window_counts(spark, tables_dir, params.size_s, params.slide_s)

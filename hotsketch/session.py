@@ -22,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -60,3 +61,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
             _LOCAL_BASE[id(spark.sparkContext)] = base
             spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
     return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` usable: the cluster's checkpoint folder,
+    or in local mode a fresh one when none is set."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        base = _checkpoint_setting(spark)
+        if base is None:
+            work_dir(spark, "checkpoints")
+        else:
+            spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))

@@ -32,14 +32,20 @@ def _model_rows(tables_dir, key="category", size_s=10, slide_s=5):
     return rows
 
 
-def test_heavy_hitters_match_sequential_model(spark, small):
-    got = hk.heavy_hitters(spark, small).toPandas()
+def _as_us(t):
+    ts = pd.Timestamp(t)
+    return int((ts.tz_localize(None) if ts.tzinfo is None else ts).timestamp() * 1_000_000)
+
+
+@pytest.mark.parametrize("splits", [None, 4])
+def test_heavy_hitters_match_sequential_model(spark, small, splits):
+    got = hk.heavy_hitters(spark, small, splits=splits).toPandas()
     expected = model.heavy_hitters(_model_rows(small), 10, 5, 10, 2)
     exp_rows = [
         (start, rank, key, est) for start, lst in expected.items() for rank, key, est in lst
     ]
     exp = pd.DataFrame(exp_rows, columns=["start", "rank", "key", "estimate"]).sort_values(["start", "rank"])
-    got["start"] = got["window_start"].map(lambda t: int(pd.Timestamp(t).tz_localize(None).timestamp() * 1_000_000) if pd.Timestamp(t).tzinfo is None else int(pd.Timestamp(t).timestamp() * 1_000_000))
+    got["start"] = got["window_start"].map(_as_us)
     got = got.sort_values(["start", "rank"])
     assert len(got) == len(exp)
     assert got[["start", "rank", "key", "estimate"]].values.tolist() == exp.values.tolist()
@@ -57,3 +63,21 @@ def test_candidate_k_tuning_stops_at_first_full_k(spark, small):
     assert out["chosen"].sum() <= 1
     if out["chosen"].any():
         assert out.iloc[-1]["chosen"] and out.iloc[-1]["missed"] == 0
+
+
+def test_department_days_match_sequential_model(spark, small):
+    got = hk.hot_categories_by_department(spark, small).toPandas()
+    ev = pq.read_table(f"{small}/purchase_events.parquet").to_pandas()
+    rows = []
+    for r in ev.itertuples(index=False):
+        if r.category is None or r.category == "":
+            continue
+        et = r.event_time.to_pydatetime()
+        group = (r.category.split("|")[0], et.astimezone(UTC).date())
+        rows.append((group, (et, r.event_id, r.ingest_time.to_pydatetime()), r.event_id, model.clean(r.category)))
+    expected = model.heavy_hitters(rows, 10, 5, 10, 2)
+    exp = sorted((d, day, rank, key, est) for (d, day), lst in expected.items() for rank, key, est in lst)
+    mine = sorted(
+        (r.department, r.day, int(r.rank), r.key, int(r.estimate)) for r in got.itertuples(index=False)
+    )
+    assert mine == exp
