@@ -23,6 +23,11 @@ PURCHASE_SCHEMA = T.StructType(
     ]
 )
 
+PURCHASE_DDL = (
+    "event_id long, event_time timestamp, ingest_time timestamp, "
+    "product_id string, product_name string, category string"
+)
+
 CATALOG_BOUND_COLUMNS = ["product_id", "product_name", "category"]
 
 WEIGHT_SCHEMA = T.StructType(
