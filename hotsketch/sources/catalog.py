@@ -53,6 +53,10 @@ def catalog_scan(spark: SparkSession, path: str, fmt: str | None = None) -> Data
             .option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            # An unquoted empty field is null and a quoted one ("") the empty
+            # string; the null marker is set to a control character so that
+            # the two stay apart.
+            .option("nullValue", "\u0001")
             .option("mode", "FAILFAST")
             .csv(path)
         )
@@ -82,6 +86,7 @@ def write_csv_export(df: DataFrame, out_path: str) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out_path)
     )
