@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotsketch.functions.hashing import bucket_array
-from hotsketch.operators.sketch import Sketch, SketchShape, estimate, key_columns
+from hotsketch.operators.sketch import Sketch, SketchShape, key_columns
 from hotsketch.session import ensure_checkpoint_dir
 
 
@@ -93,7 +93,32 @@ def time_slice(ts: Column, start: Column, length_s: float, splits: int) -> Colum
 BROADCAST_KEYS = 1_000_000
 
 
-def attach_key_columns(rows: DataFrame, key: str, shape: SketchShape) -> DataFrame:
+def raw_key_table(
+    df: DataFrame, raw: str, key_of, shape: SketchShape
+) -> tuple[DataFrame, bool]:
+    """``(raw, key, cols)``: every distinct non-null raw value with its
+    counting key (``key_of`` applied to it, rows whose key is null dropped)
+    and the key's sketch columns.  Cleaning and hashing run once per
+    distinct value; the table is written with ``checkpoint()`` and reported
+    as broadcastable when it has at most ``BROADCAST_KEYS`` rows."""
+    ensure_checkpoint_dir(df.sparkSession)
+    distinct = df.select(F.col(raw).alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
+    keyed = distinct.select("_raw", key_of(F.col("_raw")).alias("key")).where(F.col("key").isNotNull())
+    table = keyed.select(
+        F.col("_raw").alias(raw), "key", bucket_array(F.col("key"), shape.width, shape.depth).alias("cols")
+    ).checkpoint()
+    return table, table.count() <= BROADCAST_KEYS
+
+
+def key_table(rows: DataFrame, key: str, shape: SketchShape) -> tuple[DataFrame, bool]:
+    """``(key, cols)`` for the distinct keys of ``rows``, written once with
+    ``checkpoint()``, and whether it is small enough to broadcast."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    cols = key_columns(rows, key, shape).checkpoint()
+    return cols, cols.count() <= BROADCAST_KEYS
+
+
+def attach_key_columns(rows: DataFrame, key: str, shape: SketchShape, table=None) -> DataFrame:
     """``rows`` with ``cols``, the key's column in every sketch row.
 
     The distinct keys are hashed once and written out with ``checkpoint()``
@@ -101,10 +126,11 @@ def attach_key_columns(rows: DataFrame, key: str, shape: SketchShape) -> DataFra
     broadcast when it holds at most ``BROADCAST_KEYS`` keys, otherwise the
     hash is computed on every row.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
-    cols = key_columns(rows, key, shape).checkpoint()
-    if cols.count() <= BROADCAST_KEYS:
-        return rows.join(F.broadcast(cols), key)
+    if "cols" in rows.columns:
+        return rows
+    cols, small = table if table is not None else key_table(rows, key, shape)
+    if small:
+        return rows.join(F.broadcast(cols.select(key, "cols")), key)
     return rows.withColumn("cols", bucket_array(F.col(key), shape.width, shape.depth))
 
 
@@ -115,6 +141,7 @@ def running_estimates(
     order: Sequence[str],
     shape: SketchShape,
     slice_col: str | None = None,
+    table: tuple[DataFrame, bool] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Per-row running sketch estimates, folded to one value per key.
 
@@ -129,14 +156,17 @@ def running_estimates(
 
     Rows are hash-partitioned once by ``(*groups[, slice])``; the running
     count window, the per-key folds and the counts all reuse that
-    partitioning, so only small per-key tables move after it.
+    partitioning, so only small per-key tables move after it.  The folded
+    per-key table is written once with ``checkpoint()``: both results are
+    read from it instead of recomputing the sorted pass.
     """
     g = list(groups)
     sliced = slice_col is not None
+    carried = ["cols"] if "cols" in rows.columns else []
     base = rows.where(F.col(key).isNotNull()).select(
-        *g, key, *order, (F.col(slice_col) if sliced else F.lit(0)).alias("_slice")
+        *g, key, *order, (F.col(slice_col) if sliced else F.lit(0)).alias("_slice"), *carried
     )
-    base = attach_key_columns(base, key, shape)
+    base = attach_key_columns(base, key, shape, table)
     base = base.repartition(*g, "_slice") if sliced else base.repartition(*g)
     spread = base.select(*g, "_slice", key, *order, F.posexplode_outer("cols").alias("row", "col")).withColumn(
         "row", F.col("row").cast("int")
@@ -146,6 +176,7 @@ def running_estimates(
         spread.withColumn("_w", F.row_number().over(within))
         .groupBy(*g, "_slice", key, "row", "col")
         .agg(F.max("_w").alias("_w"), F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
     cell_counts = per_key.groupBy(*g, "_slice", "row", "col").agg(F.sum("n").alias("n"))
     if sliced:
@@ -185,22 +216,33 @@ def sharded_hot_keys(
     params: HotKeyParams,
     shard: str = "shard",
     slice_col: str | None = None,
+    table: tuple[DataFrame, bool] | None = None,
 ) -> HotKeyResult:
     """Run the sharded heavy-hitter method on prepared rows.
 
     ``rows`` holds the group columns, ``shard``, ``key`` (nulls are skipped),
-    the ``order`` columns and optionally a time-slice column.
+    the ``order`` columns and optionally a time-slice column and the key's
+    sketch columns ``cols``.  ``table`` is the ``(key, cols)`` table with
+    its broadcast flag, computed here when not given.
     """
     g = list(groups)
     shape = params.shape
-    best, cell_counts = running_estimates(rows, [*g, shard], key, order, shape, slice_col)
+    if table is None:
+        table = key_table(rows, key, shape)
+    best, cell_counts = running_estimates(rows, [*g, shard], key, order, shape, slice_col, table)
     local = top_k(best, [*g, shard], params.k, key=key).select(
         *g, F.col(shard).alias("shard"), "rank", F.col(key).alias("key"), "estimate"
     )
     pooled = local.groupBy(*g, "key").agg(F.count(F.lit(1)).cast("int").alias("shards"))
     merged_cells = cell_counts.groupBy(*g, "row", "col").agg(F.sum("n").cast("long").alias("cnt"))
     merged = Sketch(merged_cells, shape, tuple(g))
-    estimates = estimate(merged, pooled.select(*g, "key"), "key")
+    pooled_cols = attach_key_columns(pooled.select(*g, F.col("key").alias(key)), key, shape, table)
+    spread = pooled_cols.select(*g, F.col(key).alias("key"), F.posexplode_outer("cols").alias("row", "col")).withColumn(
+        "row", F.col("row").cast("int")
+    )
+    estimates = spread.join(merged_cells, [*g, "row", "col"], "left").groupBy(*g, "key").agg(
+        F.min(F.coalesce(F.col("cnt"), F.lit(0))).cast("long").alias("estimate")
+    )
     ranked = top_k(estimates, g, None).select(*g, "rank", "key", "estimate")
     return HotKeyResult(local, pooled, merged, ranked)
 

@@ -14,13 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotsketch.functions.hashing import shard_of
+from hotsketch.functions.hashing import bucket_array, shard_of
 from hotsketch.functions.text import clean_category, department
 from hotsketch.functions.timefn import day_start, utc_day
 from hotsketch.operators.hotkeys import (
     HotKeyParams,
     HotKeyResult,
     alert_message,
+    raw_key_table,
     running_estimates,
     sharded_hot_keys,
     sliding_windows,
@@ -41,28 +42,49 @@ def key_expr(key: str) -> Column:
     return F.col(key).cast("string")
 
 
+def key_lookup(events: DataFrame, key: str, params: HotKeyParams) -> tuple[DataFrame, bool]:
+    """``(raw, key, cols)`` over the distinct raw values of the key column."""
+    return raw_key_table(events, key, _key_function(key), params.shape)
+
+
+def _key_function(key: str):
+    if key == "category":
+        return clean_category
+    return lambda c: c.cast("string")
+
+
 def windowed_rows(
     events: DataFrame,
     params: HotKeyParams,
     key: str = "category",
     time_col: str = "event_time",
     order: Sequence[str] = BATCH_ORDER,
+    lookup: tuple[DataFrame, bool] | None = None,
 ) -> DataFrame:
     """Rows with a non-null key, one per sliding window holding ``time_col``:
-    ``window_start, window_end, shard, key, slice`` and the order columns."""
+    ``window_start, window_end, shard, key, cols, slice`` and the order columns.
+
+    The key and its sketch columns come from a join with the table of
+    distinct raw values (broadcast when small), so cleaning and hashing do
+    not run per row."""
+    table, small = lookup if lookup is not None else key_lookup(events, key, params)
     extra = [c for c in order if c != time_col]
-    base = events.select(
-        key_expr(key).alias("key"),
-        F.col(time_col).alias("_t"),
-        *extra,
-        shard_of(F.col("event_id"), params.shards).alias("shard"),
-    ).where(F.col("key").isNotNull())
-    with_w = base.select("*", sliding_windows(F.col("_t"), params.size_s, params.slide_s).alias("_w"))
+    base = events.select(F.col(key).alias("_raw"), F.col(time_col).alias("_t"), *extra,
+                         shard_of(F.col("event_id"), params.shards).alias("shard"))
+    if small:
+        keyed = base.join(F.broadcast(table.withColumnRenamed(key, "_raw")), "_raw")
+    else:
+        fn = _key_function(key)
+        keyed = base.withColumn("key", fn(F.col("_raw"))).where(F.col("key").isNotNull()).withColumn(
+            "cols", bucket_array(F.col("key"), params.width, params.depth)
+        )
+    with_w = keyed.select("*", sliding_windows(F.col("_t"), params.size_s, params.slide_s).alias("_w"))
     return with_w.select(
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),
         "shard",
         "key",
+        "cols",
         F.col("_t").alias(time_col),
         *extra,
         time_slice(F.col("_t"), F.col("_w.start"), params.size_s, params.slices).alias("slice"),
@@ -77,8 +99,13 @@ def run_windows(
     time_col: str = "event_time",
     order: Sequence[str] = BATCH_ORDER,
 ) -> HotKeyResult:
-    rows = windowed_rows(purchases(spark, tables_dir), params, key, time_col, order)
-    return sharded_hot_keys(rows, WINDOW, "key", list(order), params, slice_col="slice" if params.slices > 1 else None)
+    events = purchases(spark, tables_dir)
+    lookup = key_lookup(events, key, params)
+    rows = windowed_rows(events, params, key, time_col, order, lookup)
+    keys = (lookup[0].select("key", "cols").dropDuplicates(["key"]), lookup[1])
+    return sharded_hot_keys(
+        rows, WINDOW, "key", list(order), params, slice_col="slice" if params.slices > 1 else None, table=keys
+    )
 
 
 def _params(**kw) -> HotKeyParams:
@@ -161,18 +188,25 @@ def hot_products(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 def hot_categories_by_department(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """Per department (first level of the raw path) and UTC day, the hot categories."""
     params = _params(**{"size_s": 86400, "slide_s": 86400, **kw})
-    ev = purchases(spark, tables_dir)
-    rows = ev.where(F.col("category").isNotNull() & (F.col("category") != "")).select(
+    ev = purchases(spark, tables_dir).where(F.col("category").isNotNull() & (F.col("category") != ""))
+    table, small = key_lookup(ev, "category", params)
+    base = ev.select("category", *BATCH_ORDER, shard_of(F.col("event_id"), params.shards).alias("shard"))
+    if small:
+        keyed = base.join(F.broadcast(table), "category")
+    else:
+        keyed = base.withColumn("key", clean_category(F.col("category"))).where(F.col("key").isNotNull())
+    rows = keyed.select(
         department(F.col("category")).alias("department"),
         utc_day(F.col("event_time")).alias("day"),
-        shard_of(F.col("event_id"), params.shards).alias("shard"),
-        clean_category(F.col("category")).alias("key"),
-        *BATCH_ORDER,
+        "shard", "key", *BATCH_ORDER, *(["cols"] if small else []),
     )
     rows = rows.withColumn(
         "slice", time_slice(F.col("event_time"), day_start(F.col("day")), 86400, params.slices)
     )
-    res = sharded_hot_keys(rows, ["department", "day"], "key", list(BATCH_ORDER), params, slice_col="slice")
+    keys = (table.select("key", "cols").dropDuplicates(["key"]), small)
+    res = sharded_hot_keys(
+        rows, ["department", "day"], "key", list(BATCH_ORDER), params, slice_col="slice", table=keys
+    )
     return res.ranked
 
 
@@ -180,13 +214,22 @@ def exact_window_counts(
     spark: SparkSession, tables_dir: str, size_s: float = 10, slide_s: float = 5, key: str = "category",
     time_col: str = "event_time",
 ) -> DataFrame:
-    """Exact rows per window and key: ``window_start, window_end, key, cnt``."""
+    """Exact rows per window and key: ``window_start, window_end, key, cnt``.
+
+    Rows are counted per raw value first, so the key function runs once per
+    (window, raw value) rather than per row."""
     ev = purchases(spark, tables_dir)
-    rows = ev.select(key_expr(key).alias("key"), sliding_windows(F.col(time_col), size_s, slide_s).alias("_w"))
+    per_raw = (
+        ev.select(F.col(key).alias("_raw"), sliding_windows(F.col(time_col), size_s, slide_s).alias("_w"))
+        .where(F.col("_raw").isNotNull())
+        .groupBy(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "_raw")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     return (
-        rows.where(F.col("key").isNotNull())
-        .groupBy(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "key")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        per_raw.select(*WINDOW, _key_function(key)(F.col("_raw")).alias("key"), "n")
+        .where(F.col("key").isNotNull())
+        .groupBy(*WINDOW, "key")
+        .agg(F.sum("n").cast("long").alias("cnt"))
     )
 
 
