@@ -156,3 +156,108 @@ SELECT cores, count(*) AS samples,
        CAST(floor(stddev_samp(eps) * 10 * sqrt(cores)) AS BIGINT) AS spread_capacity
 FROM sample GROUP BY cores
 """
+
+CATALOG_SCAN_SQL = "SELECT product_id, product_name, category FROM product_catalog"
+
+CATALOG_CONFLICTS_SQL = f"""
+WITH c AS (SELECT product_id, {CLEAN_CATEGORY_EXPR.format(col='category')} AS category FROM product_catalog)
+SELECT product_id, list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))) AS categories,
+       count(*) AS n_rows
+FROM c GROUP BY product_id
+HAVING len(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))) >= 2
+"""
+
+CATEGORY_MERGE_REPORT_SQL = f"""
+WITH raw AS (
+  SELECT category AS raw_category FROM product_catalog UNION SELECT category FROM purchase_events
+), cleaned AS (
+  SELECT raw_category, {CLEAN_CATEGORY_EXPR.format(col='raw_category')} AS category FROM raw
+  WHERE raw_category IS NOT NULL
+), merged AS (
+  SELECT category, list_sort(list(raw_category)) AS raw_paths FROM cleaned GROUP BY category HAVING count(*) >= 2
+), bought AS (
+  SELECT {CLEAN_CATEGORY_EXPR.format(col='category')} AS category, count(*) AS purchases
+  FROM purchase_events WHERE category IS NOT NULL GROUP BY 1
+)
+SELECT m.category, m.raw_paths, coalesce(b.purchases, 0) AS purchases
+FROM merged m LEFT JOIN bought b ON m.category = b.category
+"""
+
+PURCHASES_WITH_CATALOG_SQL = f"""
+WITH c AS (
+  SELECT product_id, {CLEAN_CATEGORY_EXPR.format(col='category')} AS category FROM product_catalog
+), one AS (
+  SELECT product_id, min(category) AS catalog_category FROM c WHERE category IS NOT NULL
+  GROUP BY product_id HAVING count(DISTINCT category) = 1
+), e AS (
+  SELECT event_id, ingest_time, product_id, {CLEAN_CATEGORY_EXPR.format(col='category')} AS event_category
+  FROM purchase_events
+)
+SELECT e.event_id, e.ingest_time, e.product_id, e.event_category, one.catalog_category,
+       CASE WHEN e.event_category IS NOT NULL AND one.catalog_category IS NOT NULL
+            THEN e.event_category = one.catalog_category END AS agrees
+FROM e LEFT JOIN one ON e.product_id = one.product_id
+"""
+
+SHARD_ASSIGN_SQL = f"""
+SELECT event_id, ingest_time, CAST({SHARD_EXPR.format(col='event_id', n=10)} AS INTEGER) AS shard FROM purchase_events
+"""
+
+SLIDING_WINDOWS_SQL = """
+WITH k AS (SELECT event_id, ingest_time, event_time, epoch_us(event_time) AS us FROM purchase_events)
+SELECT event_id, ingest_time, event_time,
+       make_timestamptz(us - us % 5000000 - s * 5000000) AS window_start,
+       make_timestamptz(us - us % 5000000 - s * 5000000 + 10000000) AS window_end
+FROM k, (VALUES (0), (1)) t(s)
+"""
+
+SKETCH_TOTAL_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, count(*) AS total
+FROM purchase_events WHERE product_id IS NOT NULL GROUP BY 1
+"""
+
+LATENCY_LOG_SCAN_SQL = """
+WITH v AS (
+  SELECT file_path, line_no,
+         CAST(regexp_extract(file_path, 'latency-([0-9]+(\\.[0-9]+)?)\\.txt$', 1) AS DOUBLE) AS delay_ms,
+         trim(line, ' \t\r\n') AS t
+  FROM latency_lines
+)
+SELECT file_path, line_no, delay_ms, 1000.0 / delay_ms AS rate, CAST(t AS DOUBLE) AS latency_ms FROM v
+WHERE regexp_full_match(t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+"""
+
+METRICS_LOG_SCAN_SQL = """
+WITH l AS (
+  SELECT file_path, line_no,
+         CAST(regexp_extract(file_path, 'metrics-([0-9]+)-cores\\.csv$', 1) AS INTEGER) AS cores,
+         string_split(line, ',') AS f
+  FROM throughput_lines
+  WHERE trim(line, ' \t\r\n') <> '' AND line <> 'Core_ID,Events,EPS,time'
+)
+SELECT file_path, line_no, cores, f[1] AS f1, f[2] AS f2, f[3] AS f3, CASE WHEN len(f) = 4 THEN f[4] END AS f4
+FROM l WHERE len(f) BETWEEN 3 AND 4
+"""
+
+PARALLEL_SPEEDUP_SQL = _METRIC_LINES + """
+, rt AS (SELECT cores, avg(duration_ms) / 1000 AS avg_runtime_s FROM finish GROUP BY cores)
+SELECT cores, avg_runtime_s,
+       CASE WHEN avg_runtime_s <> 0 THEN (SELECT avg_runtime_s FROM rt WHERE cores = 1) / avg_runtime_s END AS speedup,
+       CASE WHEN avg_runtime_s <> 0 THEN (SELECT avg_runtime_s FROM rt WHERE cores = 1) / avg_runtime_s / cores END
+         AS efficiency
+FROM rt
+"""
+
+PARALLELISM_REPORT_SQL = _METRIC_LINES + """
+, rt AS (SELECT cores, count(*) AS finish_lines, avg(duration_ms) / 1000 AS avg_runtime_s FROM finish GROUP BY cores),
+cap AS (
+  SELECT cores, count(*) AS samples,
+         CAST(floor(avg(eps) * 10 * cores) AS BIGINT) AS mean_capacity,
+         CAST(floor(max(eps) * 10 * cores) AS BIGINT) AS peak_capacity,
+         CAST(floor(stddev_samp(eps) * 10 * sqrt(cores)) AS BIGINT) AS spread_capacity
+  FROM sample GROUP BY cores
+)
+SELECT coalesce(rt.cores, cap.cores) AS cores, coalesce(finish_lines, 0) AS finish_lines, avg_runtime_s,
+       coalesce(samples, 0) AS samples, mean_capacity, peak_capacity, spread_capacity
+FROM rt FULL JOIN cap ON rt.cores = cap.cores
+"""
