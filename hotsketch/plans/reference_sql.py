@@ -261,3 +261,193 @@ SELECT coalesce(rt.cores, cap.cores) AS cores, coalesce(finish_lines, 0) AS fini
        coalesce(samples, 0) AS samples, mean_capacity, peak_capacity, spread_capacity
 FROM rt FULL JOIN cap ON rt.cores = cap.cores
 """
+
+
+# -- MurmurHash3 x86-32 in SQL -------------------------------------------------
+# The hash of {key} with seed column _seed, for every row of {src}, is added as
+# column _hash of the CTE named {out}.  32-bit products are taken in HUGEINT
+# modulo 2^32; blocks are folded with list_reduce starting from the seed.
+
+_M32 = "4294967296"
+_MASK = "4294967295"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"((({x}) << {r}) | (({x}) >> {32 - r})) & {_MASK}"
+
+
+def _mul(x: str, c: int) -> str:
+    return f"CAST((CAST({x} AS HUGEINT) * {c}) % {_M32} AS BIGINT)"
+
+
+def _scramble(k: str) -> str:
+    # block constants c1 = 0xcc9e2d51, c2 = 0x1b873593
+    return _mul(_rotl(_mul(k, 3432918353), 15), 461845907)
+
+
+def _le32(hex_text: str, pos: str) -> str:
+    parts = [f"(('0x' || substr({hex_text}, {pos} + {2 * j + 1}, 2))::BIGINT << {8 * j})" for j in range(4)]
+    return "CAST(" + " | ".join(parts) + " AS BIGINT)"
+
+
+# block step: h = rotl(h ^ scramble(k), 13) * 5 + 0xe6546b64
+_BLOCK_STEP = "CAST((" + _rotl("xor(h, " + _scramble("k") + ")", 13) + ") * 5 + 3864292196 AS BIGINT) % " + _M32
+
+MURMUR_CTE_TEMPLATE = f"""
+_hx AS (
+  SELECT *, hex(encode({{key}})) AS _hex, octet_length(encode({{key}})) AS _n FROM {{src}}
+), _hb AS (
+  SELECT *, list_reduce(list_prepend(CAST(_seed AS BIGINT),
+              list_transform(range(0, _n // 4), lambda i: {_le32('_hex', 'i * 8')})),
+              lambda h, k: {_BLOCK_STEP}) AS _h1
+  FROM _hx
+), _ht AS (
+  SELECT *, CASE WHEN _n % 4 = 0 THEN _h1
+                 ELSE xor(_h1, {_scramble(_le32("rpad(substr(_hex, (_n // 4) * 8 + 1), 8, '0')", '0'))}) END AS _h2
+  FROM _hb
+), _hf AS (
+  SELECT *, {_mul("xor(xor(_h2, _n), xor(_h2, _n) >> 16)", 2246822507)} AS _h4 FROM _ht
+), _hg AS (
+  SELECT *, {_mul("xor(_h4, _h4 >> 13)", 3266489909)} AS _h5 FROM _hf
+), {{out}} AS (
+  SELECT * EXCLUDE (_hex, _n, _h1, _h2, _h4, _h5),
+         CAST(CASE WHEN xor(_h5, _h5 >> 16) >= 2147483648 THEN xor(_h5, _h5 >> 16) - 4294967296
+                   ELSE xor(_h5, _h5 >> 16) END AS INTEGER) AS _hash
+  FROM _hg
+)"""
+
+
+def _key_cells(keys_sql: str, width: int, depth: int) -> str:
+    """CTEs ending in ``key_cols(key, row, col)`` for the keys of ``keys_sql``."""
+    src = f"_keys AS (SELECT DISTINCT key, s AS _seed FROM ({keys_sql}) k, range({depth}) r(s) WHERE key IS NOT NULL)"
+    return (
+        src + ", " + MURMUR_CTE_TEMPLATE.format(key="key", src="_keys", out="_hashed").strip()
+        + f", key_cols AS (SELECT key, CAST(_seed AS INTEGER) AS row, CAST(((_hash % {width}) + {width}) % {width} AS INTEGER) AS col FROM _hashed)"
+    )
+
+
+_DAY = "CAST(timezone('UTC', event_time) AS DATE)"
+
+SKETCH_BUCKETS_SQL = "WITH " + _key_cells(
+    "SELECT product_id AS key FROM purchase_events UNION SELECT product_id FROM product_catalog", 10, 5
+) + " SELECT key, row, col FROM key_cols"
+
+_DAILY_PRODUCT_CELLS = "WITH " + _key_cells("SELECT DISTINCT product_id AS key FROM purchase_events", 10, 5) + f""",
+counts AS (SELECT {_DAY} AS day, product_id AS key, count(*) AS n FROM purchase_events
+           WHERE product_id IS NOT NULL GROUP BY ALL),
+cells AS (SELECT day, row, col, sum(n) AS cnt FROM counts JOIN key_cols USING (key) GROUP BY ALL)
+"""
+
+SKETCH_BUILD_SQL = _DAILY_PRODUCT_CELLS + "SELECT day, row, col, CAST(cnt AS BIGINT) AS cnt FROM cells"
+
+SKETCH_MERGE_SQL = _DAILY_PRODUCT_CELLS + "SELECT row, col, CAST(sum(cnt) AS BIGINT) AS cnt FROM cells GROUP BY ALL"
+
+SKETCH_BUILD_1D_SQL = "WITH " + _key_cells(
+    f"SELECT DISTINCT {CLEAN_CATEGORY_EXPR.format(col='category')} AS key FROM purchase_events", 100, 1
+) + f""",
+counts AS (SELECT {CLEAN_CATEGORY_EXPR.format(col='category')} AS key, count(*) AS n FROM purchase_events GROUP BY 1)
+SELECT col, CAST(sum(n) AS BIGINT) AS cnt FROM counts JOIN key_cols USING (key) GROUP BY col
+"""
+
+SKETCH_ESTIMATE_SQL = "WITH " + _key_cells(
+    "SELECT product_id AS key FROM purchase_events UNION SELECT product_id FROM product_catalog", 10, 5
+) + """,
+counts AS (SELECT product_id AS key, count(*) AS n FROM purchase_events WHERE product_id IS NOT NULL GROUP BY 1),
+cells AS (SELECT row, col, sum(n) AS cnt FROM counts JOIN key_cols USING (key) GROUP BY ALL),
+cat AS (SELECT DISTINCT product_id AS key FROM product_catalog WHERE product_id IS NOT NULL),
+est AS (
+  SELECT cat.key, min(coalesce(cells.cnt, 0)) AS estimate
+  FROM cat JOIN key_cols USING (key) LEFT JOIN cells USING (row, col) GROUP BY cat.key
+)
+SELECT est.key, CAST(estimate AS BIGINT) AS estimate, CAST(coalesce(counts.n, 0) AS BIGINT) AS actual
+FROM est LEFT JOIN counts USING (key)
+"""
+
+THRESHOLD_HEAVY_HITTERS_SQL = _DAILY_PRODUCT_CELLS + """,
+day_keys AS (SELECT DISTINCT day, key FROM counts),
+est AS (
+  SELECT d.day, d.key, min(coalesce(c.cnt, 0)) AS estimate
+  FROM day_keys d JOIN key_cols k USING (key) LEFT JOIN cells c ON c.day = d.day AND c.row = k.row AND c.col = k.col
+  GROUP BY ALL
+),
+tot AS (SELECT day, sum(n) AS total FROM counts GROUP BY day)
+SELECT est.day, key, CAST(estimate AS BIGINT) AS estimate, estimate / total AS share
+FROM est JOIN tot USING (day) WHERE estimate >= 0.01 * total
+"""
+
+
+def _hot_keys_ctes(key_sql: str, width: int, depth: int, shards: int, k: int, size_s: int, slide_s: int) -> str:
+    """CTEs of the sharded heavy-hitter method over event-time windows:
+    ``loc`` (local candidates), ``pooled`` and ``ranked``."""
+    slide_us, n_win = slide_s * 1_000_000, size_s // slide_s
+    rows = (
+        f"_rows AS (SELECT event_id, event_time, ingest_time, {key_sql} AS key, "
+        f"{SHARD_EXPR.format(col='event_id', n=shards)} AS shard, epoch_us(event_time) AS us FROM purchase_events)"
+    )
+    return (
+        "WITH " + rows + ", " + _key_cells("SELECT key FROM _rows", width, depth) + f""",
+_w AS (
+  SELECT r.*, us - us % {slide_us} - j * {slide_us} AS start_us FROM _rows r, range({n_win}) t(j) WHERE key IS NOT NULL
+), _x AS (
+  SELECT _w.*, kc.row, kc.col FROM _w JOIN key_cols kc USING (key)
+), _rc AS (
+  SELECT *, row_number() OVER (PARTITION BY start_us, shard, row, col ORDER BY event_time, event_id, ingest_time) AS rn
+  FROM _x
+), _pk AS (
+  SELECT start_us, shard, key, row, max(rn) AS m FROM _rc GROUP BY ALL
+), _best AS (
+  SELECT start_us, shard, key, min(m) AS est FROM _pk GROUP BY ALL
+), loc AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY start_us, shard ORDER BY est DESC, key DESC) AS rank FROM _best
+  ) WHERE rank <= {k}
+), pooled AS (
+  SELECT start_us, key, count(*) AS shards FROM loc GROUP BY ALL
+), _cells AS (
+  SELECT start_us, row, col, count(*) AS cnt FROM _x GROUP BY ALL
+), _est AS (
+  SELECT p.start_us, p.key, min(coalesce(c.cnt, 0)) AS estimate
+  FROM pooled p JOIN key_cols kc ON p.key = kc.key
+  LEFT JOIN _cells c ON c.start_us = p.start_us AND c.row = kc.row AND c.col = kc.col
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY start_us ORDER BY estimate DESC, key DESC) AS rank FROM _est
+)
+"""
+    )
+
+
+def _window_cols(size_s: int) -> str:
+    return f"make_timestamptz(start_us) AS window_start, make_timestamptz(start_us + {size_s * 1_000_000}) AS window_end"
+
+
+_CATEGORY_KEY = CLEAN_CATEGORY_EXPR.format(col="category")
+
+LOCAL_CANDIDATES_SQL = _hot_keys_ctes(_CATEGORY_KEY, 10, 5, 10, 2, 10, 5) + f"""
+SELECT {_window_cols(10)}, CAST(shard AS INTEGER) AS shard, CAST(rank AS INTEGER) AS rank, key,
+       CAST(est AS BIGINT) AS estimate FROM loc
+"""
+
+CANDIDATE_UNION_SQL = _hot_keys_ctes(_CATEGORY_KEY, 10, 5, 10, 2, 10, 5) + f"""
+SELECT {_window_cols(10)}, key, CAST(shards AS INTEGER) AS shards FROM pooled
+"""
+
+HEAVY_HITTERS_SQL = _hot_keys_ctes(_CATEGORY_KEY, 10, 5, 10, 2, 10, 5) + f"""
+SELECT {_window_cols(10)}, CAST(rank AS INTEGER) AS rank, key, CAST(estimate AS BIGINT) AS estimate FROM ranked
+"""
+
+TOP_KEY_ALERT_SQL = _hot_keys_ctes(_CATEGORY_KEY, 100, 1, 16, 5, 10, 5) + f"""
+SELECT {_window_cols(10)}, key, CAST(estimate AS BIGINT) AS estimate,
+       'The most popular category is ' || key || ' with count ' || estimate || '.' AS message
+FROM ranked WHERE rank = 1
+"""
+
+HOT_PRODUCTS_SQL = _hot_keys_ctes("product_id", 272, 5, 10, 2, 3600, 1800) + f"""
+SELECT {_window_cols(3600)}, CAST(rank AS INTEGER) AS rank, key, CAST(estimate AS BIGINT) AS estimate FROM ranked
+"""
+
+TOP_CATEGORY_HISTORY_SQL = _hot_keys_ctes(_CATEGORY_KEY, 10, 5, 10, 2, 10, 5) + """
+SELECT key, count(*) AS windows_listed, count(*) FILTER (WHERE rank = 1) AS windows_first,
+       CAST(max(estimate) AS BIGINT) AS max_estimate, make_timestamptz(min(start_us)) AS first_seen
+FROM ranked GROUP BY key
+"""
