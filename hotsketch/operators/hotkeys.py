@@ -19,6 +19,7 @@ of earlier slices of the same cell (a small aggregate) are added on.
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ from hotsketch.session import ensure_checkpoint_dir
 
 
 SLICE_SECONDS = 600
+# Target rows per (window, shard, slice) when slices are sized from the data.
+ROWS_PER_SLICE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,16 @@ class HotKeyParams:
     def slices(self) -> int:
         return self.splits if self.splits is not None else max(1, math.ceil(self.size_s / SLICE_SECONDS))
 
+    def sized_for(self, rows: int, span_s: float) -> HotKeyParams:
+        """These parameters with ``splits`` chosen from the data when unset:
+        enough slices that an average (window, shard) slice holds at most
+        ``ROWS_PER_SLICE`` rows (``rows`` spread over ``span_s`` seconds)."""
+        if self.splits is not None:
+            return self
+        per_group = rows * min(1.0, self.size_s / max(span_s, 1.0)) / self.shards
+        wanted = max(1, math.ceil(per_group / ROWS_PER_SLICE))
+        return dataclasses.replace(self, splits=min(wanted, max(1, math.ceil(self.size_s))))
+
     @property
     def shape(self) -> SketchShape:
         return SketchShape(self.width, self.depth)

@@ -100,6 +100,7 @@ def run_windows(
     order: Sequence[str] = BATCH_ORDER,
 ) -> HotKeyResult:
     events = purchases(spark, tables_dir)
+    params = sized(events, time_col, params)
     lookup = key_lookup(events, key, params)
     rows = windowed_rows(events, params, key, time_col, order, lookup)
     keys = (lookup[0].select("key", "cols").dropDuplicates(["key"]), lookup[1])
@@ -108,6 +109,19 @@ def run_windows(
     )
 
 
+def sized(events: DataFrame, time_col: str, params: HotKeyParams) -> HotKeyParams:
+    """Choose the number of time slices from the row count and time span
+    (one aggregate over a single column) unless it was given."""
+    if params.splits is not None:
+        return params
+    stats = events.agg(
+        F.count(F.lit(1)).alias("n"), F.min(time_col).alias("lo"), F.max(time_col).alias("hi")
+    ).collect()[0]
+    if not stats["n"]:
+        return params.sized_for(0, 1.0)
+    return params.sized_for(int(stats["n"]), (stats["hi"] - stats["lo"]).total_seconds())
+
+
 def _params(**kw) -> HotKeyParams:
     return HotKeyParams(**kw)
 
@@ -187,8 +201,8 @@ def hot_products(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 
 def hot_categories_by_department(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """Per department (first level of the raw path) and UTC day, the hot categories."""
-    params = _params(**{"size_s": 86400, "slide_s": 86400, **kw})
     ev = purchases(spark, tables_dir).where(F.col("category").isNotNull() & (F.col("category") != ""))
+    params = sized(ev, "event_time", _params(**{"size_s": 86400, "slide_s": 86400, **kw}))
     table, small = key_lookup(ev, "category", params)
     base = ev.select("category", *BATCH_ORDER, shard_of(F.col("event_id"), params.shards).alias("shard"))
     if small:
@@ -205,7 +219,8 @@ def hot_categories_by_department(spark: SparkSession, tables_dir: str, **kw) ->
     )
     keys = (table.select("key", "cols").dropDuplicates(["key"]), small)
     res = sharded_hot_keys(
-        rows, ["department", "day"], "key", list(BATCH_ORDER), params, slice_col="slice", table=keys
+        rows, ["department", "day"], "key", list(BATCH_ORDER), params,
+        slice_col="slice" if params.slices > 1 else None, table=keys,
     )
     return res.ranked
 
@@ -288,8 +303,9 @@ def candidate_k_tuning(spark: SparkSession, tables_dir: str, max_k: int = 10, **
     its first k.  ``missed`` at k counts windows whose true top key has best
     shard rank above k.
     """
-    params = _params(k=max_k, **kw)
-    rows = windowed_rows(purchases(spark, tables_dir), params)
+    events = purchases(spark, tables_dir)
+    params = sized(events, "event_time", _params(k=max_k, **kw))
+    rows = windowed_rows(events, params)
     slice_col = "slice" if params.slices > 1 else None
     best, _ = running_estimates(rows, [*WINDOW, "shard"], "key", list(BATCH_ORDER), params.shape, slice_col)
     shard_rank = top_k(best, [*WINDOW, "shard"], max_k)

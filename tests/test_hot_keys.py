@@ -81,3 +81,14 @@ def test_department_days_match_sequential_model(spark, small):
         (r.department, r.day, int(r.rank), r.key, int(r.estimate)) for r in got.itertuples(index=False)
     )
     assert mine == exp
+
+
+def test_slices_sized_from_density():
+    from hotsketch.operators.hotkeys import ROWS_PER_SLICE, HotKeyParams
+
+    small = HotKeyParams(size_s=86400, slide_s=86400).sized_for(1_000_000, 7 * 86400)
+    assert small.slices == 1
+    big = HotKeyParams(size_s=86400, slide_s=86400).sized_for(10**12, 7 * 86400)
+    per_group = 10**12 / 7 / 10
+    assert big.slices >= per_group / ROWS_PER_SLICE
+    assert HotKeyParams(splits=3).sized_for(10**12, 1).slices == 3
