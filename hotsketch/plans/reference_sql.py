@@ -376,49 +376,54 @@ FROM est JOIN tot USING (day) WHERE estimate >= 0.01 * total
 """
 
 
-def _hot_keys_ctes(key_sql: str, width: int, depth: int, shards: int, k: int, size_s: int, slide_s: int) -> str:
-    """CTEs of the sharded heavy-hitter method over event-time windows:
-    ``loc`` (local candidates), ``pooled`` and ``ranked``."""
+def _hot_keys_ctes(key_sql: str, width: int, depth: int, shards: int, k: int, size_s: int, slide_s: int,
+                   groups_sql: str | None = None) -> str:
+    """CTEs of the sharded heavy-hitter method: ``_w`` (rows with their
+    group ``g``), ``loc`` (local candidates), ``pooled`` and ``ranked``.
+    By default ``g`` is the start (epoch microseconds) of each event-time
+    window holding the row; ``groups_sql`` may give another ``_w``."""
     slide_us, n_win = slide_s * 1_000_000, size_s // slide_s
     rows = (
-        f"_rows AS (SELECT event_id, event_time, ingest_time, {key_sql} AS key, "
+        f"_rows AS (SELECT event_id, event_time, ingest_time, category, {key_sql} AS key, "
         f"{SHARD_EXPR.format(col='event_id', n=shards)} AS shard, epoch_us(event_time) AS us FROM purchase_events)"
     )
+    windows = groups_sql or (
+        f"_w AS (SELECT r.*, us - us % {slide_us} - j * {slide_us} AS g FROM _rows r, range({n_win}) t(j) "
+        "WHERE key IS NOT NULL)"
+    )
     return (
-        "WITH " + rows + ", " + _key_cells("SELECT key FROM _rows", width, depth) + f""",
-_w AS (
-  SELECT r.*, us - us % {slide_us} - j * {slide_us} AS start_us FROM _rows r, range({n_win}) t(j) WHERE key IS NOT NULL
-), _x AS (
+        "WITH " + rows + ", " + _key_cells("SELECT key FROM _rows", width, depth) + ", " + windows + f""",
+_x AS (
   SELECT _w.*, kc.row, kc.col FROM _w JOIN key_cols kc USING (key)
 ), _rc AS (
-  SELECT *, row_number() OVER (PARTITION BY start_us, shard, row, col ORDER BY event_time, event_id, ingest_time) AS rn
+  SELECT *, row_number() OVER (PARTITION BY g, shard, row, col ORDER BY event_time, event_id, ingest_time) AS rn
   FROM _x
 ), _pk AS (
-  SELECT start_us, shard, key, row, max(rn) AS m FROM _rc GROUP BY ALL
+  SELECT g, shard, key, row, max(rn) AS m FROM _rc GROUP BY ALL
 ), _best AS (
-  SELECT start_us, shard, key, min(m) AS est FROM _pk GROUP BY ALL
+  SELECT g, shard, key, min(m) AS est FROM _pk GROUP BY ALL
 ), loc AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY start_us, shard ORDER BY est DESC, key DESC) AS rank FROM _best
+    SELECT *, row_number() OVER (PARTITION BY g, shard ORDER BY est DESC, key DESC) AS rank FROM _best
   ) WHERE rank <= {k}
 ), pooled AS (
-  SELECT start_us, key, count(*) AS shards FROM loc GROUP BY ALL
+  SELECT g, key, count(*) AS shards FROM loc GROUP BY ALL
 ), _cells AS (
-  SELECT start_us, row, col, count(*) AS cnt FROM _x GROUP BY ALL
+  SELECT g, row, col, count(*) AS cnt FROM _x GROUP BY ALL
 ), _est AS (
-  SELECT p.start_us, p.key, min(coalesce(c.cnt, 0)) AS estimate
+  SELECT p.g, p.key, min(coalesce(c.cnt, 0)) AS estimate
   FROM pooled p JOIN key_cols kc ON p.key = kc.key
-  LEFT JOIN _cells c ON c.start_us = p.start_us AND c.row = kc.row AND c.col = kc.col
+  LEFT JOIN _cells c ON c.g = p.g AND c.row = kc.row AND c.col = kc.col
   GROUP BY ALL
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY start_us ORDER BY estimate DESC, key DESC) AS rank FROM _est
+  SELECT *, row_number() OVER (PARTITION BY g ORDER BY estimate DESC, key DESC) AS rank FROM _est
 )
 """
     )
 
 
 def _window_cols(size_s: int) -> str:
-    return f"make_timestamptz(start_us) AS window_start, make_timestamptz(start_us + {size_s * 1_000_000}) AS window_end"
+    return f"make_timestamptz(g) AS window_start, make_timestamptz(g + {size_s * 1_000_000}) AS window_end"
 
 
 _CATEGORY_KEY = CLEAN_CATEGORY_EXPR.format(col="category")
@@ -448,6 +453,36 @@ SELECT {_window_cols(3600)}, CAST(rank AS INTEGER) AS rank, key, CAST(estimate A
 
 TOP_CATEGORY_HISTORY_SQL = _hot_keys_ctes(_CATEGORY_KEY, 10, 5, 10, 2, 10, 5) + """
 SELECT key, count(*) AS windows_listed, count(*) FILTER (WHERE rank = 1) AS windows_first,
-       CAST(max(estimate) AS BIGINT) AS max_estimate, make_timestamptz(min(start_us)) AS first_seen
+       CAST(max(estimate) AS BIGINT) AS max_estimate, make_timestamptz(min(g)) AS first_seen
 FROM ranked GROUP BY key
 """
+
+HEAVY_HITTER_RECALL_SQL = _hot_keys_ctes(_CATEGORY_KEY, 10, 5, 10, 2, 10, 5) + f"""
+, exact AS (SELECT g, key, count(*) AS cnt FROM _w GROUP BY ALL),
+pos AS (SELECT *, row_number() OVER (PARTITION BY g ORDER BY cnt DESC) AS p FROM exact),
+cut AS (SELECT g, min(cnt) FILTER (WHERE p <= 2) AS c FROM pos GROUP BY g),
+truth AS (SELECT e.g, e.key, true AS t FROM exact e JOIN cut USING (g) WHERE e.cnt >= cut.c),
+listed AS (
+  SELECT r.g, r.key, r.estimate - coalesce(e.cnt, 0) AS over, true AS l
+  FROM ranked r LEFT JOIN exact e ON e.g = r.g AND e.key = r.key
+),
+both_ AS (SELECT coalesce(truth.g, listed.g) AS g, t, l, over FROM truth FULL JOIN listed
+          ON truth.g = listed.g AND truth.key = listed.key)
+SELECT {_window_cols(10)},
+       CAST(count(*) FILTER (WHERE t) AS INTEGER) AS true_keys,
+       CAST(count(*) FILTER (WHERE t AND l) AS INTEGER) AS found,
+       count(*) FILTER (WHERE t AND l) / count(*) FILTER (WHERE t) AS recall,
+       CAST(max(over) AS BIGINT) AS max_over
+FROM both_ GROUP BY g
+"""
+
+HOT_CATEGORIES_BY_DEPARTMENT_SQL = _hot_keys_ctes(
+    _CATEGORY_KEY, 10, 5, 10, 2, 86400, 86400,
+    groups_sql="_w AS (SELECT r.*, {'department': split_part(category, '|', 1), "
+    "'day': CAST(timezone('UTC', event_time) AS DATE)} AS g FROM _rows r "
+    "WHERE key IS NOT NULL AND category IS NOT NULL AND category <> '')",
+) + """
+SELECT g.department AS department, g.day AS day, CAST(rank AS INTEGER) AS rank, key,
+       CAST(estimate AS BIGINT) AS estimate
+FROM ranked
+"""
