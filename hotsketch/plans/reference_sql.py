@@ -486,3 +486,110 @@ SELECT g.department AS department, g.day AS day, CAST(rank AS INTEGER) AS rank,
        CAST(estimate AS BIGINT) AS estimate
 FROM ranked
 """
+
+CATALOG_LOAD_SQL = f"""
+SELECT product_id, product_name, {CLEAN_CATEGORY_EXPR.format(col='category')} AS category FROM product_catalog
+"""
+
+_DOMAIN = f"""
+_domain AS (
+  SELECT DISTINCT {CLEAN_CATEGORY_EXPR.format(col='category')} AS category FROM product_catalog
+  WHERE {CLEAN_CATEGORY_EXPR.format(col='category')} IS NOT NULL AND {CLEAN_CATEGORY_EXPR.format(col='category')} <> ''
+)"""
+
+WEIGHT_SETS_CHECK_SQL = f"""
+WITH {_DOMAIN.strip()},
+s AS (
+  SELECT w.set_name, count(*) AS listed, sum(w.weight) AS total,
+         count(*) FILTER (WHERE w.weight < 0) AS neg,
+         count(*) FILTER (WHERE d.category IS NULL) AS unknown,
+         count(DISTINCT d.category) AS covered
+  FROM weight_sets w LEFT JOIN _domain d ON w.category = d.category GROUP BY w.set_name
+), r AS (
+  SELECT *, CASE WHEN neg > 0 THEN 'negative_weight'
+                 WHEN unknown > 0 THEN 'unknown_category'
+                 WHEN total > 1 + 1e-9 THEN 'sum_above_one'
+                 WHEN covered = (SELECT count(*) FROM _domain) AND total < 1 - 1e-9 THEN 'sum_below_one' END AS reason
+  FROM s
+)
+SELECT set_name, listed, CAST(total AS DOUBLE) AS total, reason IS NULL AS valid, reason FROM r
+"""
+
+WEIGHTS_RESOLVE_SQL = f"""
+WITH {_DOMAIN.strip()},
+w AS (SELECT category, CAST(weight AS DOUBLE) AS weight FROM weight_sets WHERE set_name = 'default'),
+rest AS (
+  SELECT (1 - coalesce((SELECT sum(weight) FROM w), 0))
+         / nullif((SELECT count(*) FROM _domain) - (SELECT count(*) FROM w), 0) AS share
+)
+SELECT d.category, coalesce(w.weight, (SELECT share FROM rest)) AS weight, w.weight IS NOT NULL AS is_explicit
+FROM _domain d LEFT JOIN w ON d.category = w.category
+"""
+
+METRICS_SPLIT_SQL = """
+WITH l AS (
+  SELECT file_path, line_no,
+         CAST(regexp_extract(file_path, 'metrics-([0-9]+)-cores\\.csv$', 1) AS INTEGER) AS cores,
+         string_split(line, ',') AS f
+  FROM throughput_lines
+  WHERE trim(line, ' \t\r\n') <> '' AND line <> 'Core_ID,Events,EPS,time'
+), t AS (
+  SELECT file_path, line_no, cores,
+         CASE WHEN f[2] = 'FINISH' THEN 'finish' ELSE 'sample' END AS kind,
+         TRY_CAST(f[1] AS INTEGER) AS core_id,
+         CASE WHEN f[2] <> 'FINISH' THEN TRY_CAST(f[2] AS BIGINT) END AS events,
+         CASE WHEN f[2] <> 'FINISH' THEN TRY_CAST(f[3] AS DOUBLE) END AS eps,
+         CASE WHEN f[2] <> 'FINISH' AND len(f) = 4 THEN TRY_CAST(f[4] AS BIGINT) END AS time_ms,
+         CASE WHEN f[2] = 'FINISH' AND ends_with(f[3], 'ms') THEN TRY_CAST(f[3][1:-3] AS BIGINT) END AS duration_ms
+  FROM l WHERE len(f) BETWEEN 3 AND 4
+)
+SELECT * FROM t
+WHERE core_id IS NOT NULL AND (CASE WHEN kind = 'finish' THEN duration_ms IS NOT NULL
+                                    ELSE events IS NOT NULL AND eps IS NOT NULL AND time_ms IS NOT NULL END)
+"""
+
+THROUGHPUT_SERIES_SQL = """
+SELECT file_path, line_no, core_id, time_ms / 1000 AS time_s, eps
+FROM (""" + METRICS_SPLIT_SQL + """) WHERE kind = 'sample' AND cores = 17
+ORDER BY file_path, time_s, line_no
+"""
+
+RUNNING_ESTIMATE_SQL = "WITH " + _key_cells("SELECT DISTINCT product_id AS key FROM purchase_events", 10, 5) + f""",
+r AS (
+  SELECT event_id, event_time, ingest_time, product_id AS key, {_DAY} AS day,
+         row_number() OVER () AS _id
+  FROM purchase_events WHERE product_id IS NOT NULL
+), x AS (
+  SELECT r.*, kc.row, kc.col FROM r JOIN key_cols kc USING (key)
+), c AS (
+  SELECT *, row_number() OVER (PARTITION BY day, row, col ORDER BY event_time, event_id, ingest_time, _id) AS rn FROM x
+)
+SELECT event_id, ingest_time, key, CAST(min(rn) AS BIGINT) AS estimate FROM c GROUP BY _id, event_id, ingest_time, key
+"""
+
+SKETCH_ERROR_REPORT_SQL = _DAILY_PRODUCT_CELLS + """,
+est AS (
+  SELECT c.day, c.key, c.n AS exact, min(cells.cnt) AS estimate
+  FROM counts c JOIN key_cols k USING (key) JOIN cells ON cells.day = c.day AND cells.row = k.row AND cells.col = k.col
+  GROUP BY ALL
+), nd AS (SELECT day, sum(n) AS n_rows FROM counts GROUP BY day)
+SELECT est.day, CAST(n_rows AS BIGINT) AS n_rows, count(*) AS keys, CAST(max(estimate - exact) AS BIGINT) AS max_over,
+       avg(estimate - exact) AS mean_over, 2.718281828459045 / 10 * n_rows AS bound,
+       avg(CASE WHEN estimate - exact <= 2.718281828459045 / 10 * n_rows THEN 1.0 ELSE 0.0 END) AS within_share
+FROM est JOIN nd USING (day) GROUP BY est.day, n_rows
+"""
+
+THROUGHPUT_SAMPLES_SQL = f"""
+WITH r AS (
+  SELECT {SHARD_EXPR.format(col='event_id', n=10)} AS shard, epoch_us(ingest_time) // 1000 AS ms,
+         row_number() OVER (PARTITION BY {SHARD_EXPR.format(col='event_id', n=10)}
+                            ORDER BY ingest_time, event_id, event_time) AS n
+  FROM purchase_events
+), f AS (SELECT shard, min(ms) FILTER (WHERE n = 1) AS first_ms FROM r GROUP BY shard),
+hits AS (
+  SELECT r.shard, n, ms, coalesce(lag(ms) OVER (PARTITION BY r.shard ORDER BY n), f.first_ms) AS mark, f.first_ms
+  FROM r JOIN f USING (shard) WHERE n % 100000 = 0
+)
+SELECT CAST(shard AS INTEGER) AS shard, n AS events, 100000 * 1000.0 / (ms - mark) AS eps, ms - first_ms AS time_ms
+FROM hits WHERE ms - mark > 0
+"""
