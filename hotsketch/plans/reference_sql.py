@@ -377,7 +377,8 @@ FROM est JOIN tot USING (day) WHERE estimate >= 0.01 * total
 
 
 def _hot_keys_ctes(key_sql: str, width: int, depth: int, shards: int, k: int, size_s: int, slide_s: int,
-                   groups_sql: str | None = None) -> str:
+                   groups_sql: str | None = None, time_col: str = "event_time",
+                   order: str = "event_time, event_id, ingest_time") -> str:
     """CTEs of the sharded heavy-hitter method: ``_w`` (rows with their
     group ``g``), ``loc`` (local candidates), ``pooled`` and ``ranked``.
     By default ``g`` is the start (epoch microseconds) of each event-time
@@ -385,7 +386,7 @@ def _hot_keys_ctes(key_sql: str, width: int, depth: int, shards: int, k: int, si
     slide_us, n_win = slide_s * 1_000_000, size_s // slide_s
     rows = (
         f"_rows AS (SELECT event_id, event_time, ingest_time, category, {key_sql} AS key, "
-        f"{SHARD_EXPR.format(col='event_id', n=shards)} AS shard, epoch_us(event_time) AS us FROM purchase_events)"
+        f"{SHARD_EXPR.format(col='event_id', n=shards)} AS shard, epoch_us({time_col}) AS us FROM purchase_events)"
     )
     windows = groups_sql or (
         f"_w AS (SELECT r.*, us - us % {slide_us} - j * {slide_us} AS g FROM _rows r, range({n_win}) t(j) "
@@ -396,7 +397,7 @@ def _hot_keys_ctes(key_sql: str, width: int, depth: int, shards: int, k: int, si
 _x AS (
   SELECT _w.*, kc.row, kc.col FROM _w JOIN key_cols kc USING (key)
 ), _rc AS (
-  SELECT *, row_number() OVER (PARTITION BY g, shard, row, col ORDER BY event_time, event_id, ingest_time) AS rn
+  SELECT *, row_number() OVER (PARTITION BY g, shard, row, col ORDER BY {order}) AS rn
   FROM _x
 ), _pk AS (
   SELECT g, shard, key, row, max(rn) AS m FROM _rc GROUP BY ALL
@@ -593,3 +594,48 @@ hits AS (
 SELECT CAST(shard AS INTEGER) AS shard, n AS events, 100000 * 1000.0 / (ms - mark) AS eps, ms - first_ms AS time_ms
 FROM hits WHERE ms - mark > 0
 """
+
+# -- final results of the streaming jobs (processing time = ingest_time) --------
+
+_STREAM = dict(time_col="ingest_time", order="ingest_time, event_id")
+
+STREAM_HEAVY_HITTERS_SQL = _hot_keys_ctes(_CATEGORY_KEY, 10, 5, 10, 2, 10, 5, **_STREAM) + f"""
+SELECT {_window_cols(10)}, CAST(rank AS INTEGER) AS rank, key, CAST(estimate AS BIGINT) AS estimate FROM ranked
+"""
+
+STREAM_TOP_KEY_ALERTS_SQL = _hot_keys_ctes(_CATEGORY_KEY, 100, 1, 16, 5, 10, 5, **_STREAM) + f"""
+SELECT {_window_cols(10)}, key, CAST(estimate AS BIGINT) AS estimate,
+       'The most popular category is ' || key || ' with count ' || estimate || '.' AS message
+FROM ranked WHERE rank = 1
+"""
+
+STREAM_HOT_PRODUCTS_SQL = _hot_keys_ctes("product_id", 272, 5, 10, 2, 3600, 1800, **_STREAM) + f"""
+SELECT {_window_cols(3600)}, CAST(rank AS INTEGER) AS rank, key, CAST(estimate AS BIGINT) AS estimate FROM ranked
+"""
+
+STREAM_WINDOW_COUNTS_SQL = f"""
+WITH k AS (
+  SELECT epoch_us(ingest_time) AS us, {CLEAN_CATEGORY_EXPR.format(col='category')} AS key FROM purchase_events
+), w AS (
+  SELECT us - us % 5000000 - s * 5000000 AS start_us, key FROM k, (VALUES (0), (1)) t(s) WHERE key IS NOT NULL
+)
+SELECT make_timestamptz(start_us) AS window_start, make_timestamptz(start_us + 10000000) AS window_end,
+       key, count(*) AS cnt
+FROM w GROUP BY ALL
+"""
+
+STREAM_EVENTS_DEDUP_SQL = EVENTS_DEDUP_SQL
+
+STREAM_VALIDATE_SQL = EVENTS_VALIDATE_SQL
+
+PURCHASE_STREAM_SQL = "SELECT event_id, event_time, ingest_time, product_id, product_name, category FROM purchase_events"
+
+STREAM_DAILY_SKETCH_UPSERT_SQL = "WITH " + _key_cells("SELECT DISTINCT product_id AS key FROM purchase_events", 10, 5) + """,
+counts AS (SELECT CAST(timezone('UTC', ingest_time) AS DATE) AS day, product_id AS key, count(*) AS n
+           FROM purchase_events WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT day, row, col, CAST(sum(n) AS BIGINT) AS cnt FROM counts JOIN key_cols USING (key) GROUP BY ALL
+"""
+
+STREAM_THROUGHPUT_SAMPLES_SQL = THROUGHPUT_SAMPLES_SQL.replace(
+    "ORDER BY ingest_time, event_id, event_time", "ORDER BY ingest_time, event_id"
+)
