@@ -639,3 +639,71 @@ SELECT day, row, col, CAST(sum(n) AS BIGINT) AS cnt FROM counts JOIN key_cols US
 STREAM_THROUGHPUT_SAMPLES_SQL = THROUGHPUT_SAMPLES_SQL.replace(
     "ORDER BY ingest_time, event_id, event_time", "ORDER BY ingest_time, event_id"
 )
+
+# -- further checks ----------------------------------------------------------------
+
+LATENCY_QUARANTINE_SQL = """
+WITH v AS (
+  SELECT file_path, line_no, line,
+         TRY_CAST(regexp_extract(file_path, 'latency-([0-9]+(\\.[0-9]+)?)\\.txt$', 1) AS DOUBLE) AS delay_ms,
+         trim(line, ' \t\r\n') AS t
+  FROM latency_lines
+)
+SELECT file_path, line_no, line,
+       CASE WHEN delay_ms IS NULL OR delay_ms <= 0 THEN 'bad_file_name' ELSE 'not_a_number' END AS status
+FROM v
+WHERE t <> '' AND (delay_ms IS NULL OR delay_ms <= 0
+                   OR NOT regexp_full_match(t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+"""
+
+METRICS_LOG_QUARANTINE_SQL = """
+WITH l AS (
+  SELECT file_path, line_no, line, len(string_split(line, ',')) AS n,
+         regexp_extract(file_path, 'metrics-([0-9]+)-cores\\.csv$', 1) AS cores
+  FROM throughput_lines
+  WHERE trim(line, ' \t\r\n') <> '' AND line <> 'Core_ID,Events,EPS,time'
+)
+SELECT file_path, line_no, line,
+       CASE WHEN n < 3 OR n > 4 THEN 'wrong_field_count' ELSE 'bad_file_name' END AS status
+FROM l WHERE n < 3 OR n > 4 OR cores = ''
+"""
+
+SKETCH_WIDTH_TUNING_SQL = "WITH " + _key_cells("SELECT DISTINCT product_id AS key FROM purchase_events", 1, 5).replace(
+    ", key_cols AS (SELECT key, CAST(_seed AS INTEGER) AS row, CAST(((_hash % 1) + 1) % 1 AS INTEGER) AS col FROM _hashed)",
+    "",
+) + f""",
+widths AS (SELECT unnest([16, 32, 64, 128, 256, 512, 1024, 2048, 4096]) AS width),
+kc AS (SELECT key, CAST(_seed AS INTEGER) AS row, width, ((_hash % width) + width) % width AS col FROM _hashed, widths),
+counts AS (SELECT {_DAY} AS day, product_id AS key, count(*) AS n FROM purchase_events
+           WHERE product_id IS NOT NULL GROUP BY ALL),
+cells AS (SELECT width, day, row, col, sum(n) AS cnt FROM counts JOIN kc USING (key) GROUP BY ALL),
+est AS (
+  SELECT c.width, c.day, k.key, k.n, min(c.cnt) AS estimate
+  FROM counts k JOIN kc USING (key) JOIN cells c ON c.width = kc.width AND c.day = k.day AND c.row = kc.row AND c.col = kc.col
+  GROUP BY ALL
+), nd AS (SELECT day, sum(n) AS total FROM counts GROUP BY day),
+worst AS (SELECT width, max((estimate - n) / total) AS worst FROM est JOIN nd USING (day) GROUP BY width),
+first_ok AS (SELECT min(width) AS w FROM worst WHERE worst <= 0.01)
+SELECT CAST(width AS INTEGER) AS width, worst, coalesce(width = (SELECT w FROM first_ok), false) AS chosen
+FROM worst WHERE (SELECT w FROM first_ok) IS NULL OR width <= (SELECT w FROM first_ok)
+"""
+
+CANDIDATE_K_TUNING_SQL = _hot_keys_ctes(_CATEGORY_KEY, 10, 5, 10, 10, 10, 5) + """
+, exact AS (SELECT g, key, count(*) AS cnt FROM _w GROUP BY ALL),
+truth AS (SELECT g, key FROM (SELECT *, row_number() OVER (PARTITION BY g ORDER BY cnt DESC, key DESC) AS p FROM exact)
+          WHERE p = 1),
+best_rank AS (SELECT g, key, min(rank) AS r FROM loc GROUP BY ALL),
+per_window AS (SELECT coalesce(b.r, 11) AS r FROM truth t LEFT JOIN best_rank b ON b.g = t.g AND b.key = t.key),
+ks AS (SELECT unnest(range(1, 11)) AS k),
+missed AS (SELECT ks.k, count(pw.r) FILTER (WHERE pw.r > ks.k) AS missed FROM ks, per_window pw GROUP BY ks.k),
+first_ok AS (SELECT min(k) AS f FROM missed WHERE missed = 0)
+SELECT CAST(k AS INTEGER) AS k, CAST(missed AS BIGINT) AS missed, coalesce(k = (SELECT f FROM first_ok), false) AS chosen
+FROM missed WHERE (SELECT f FROM first_ok) IS NULL OR k <= (SELECT f FROM first_ok)
+"""
+
+RESULT_SINK_SQL = _hot_keys_ctes(_CATEGORY_KEY, 10, 5, 10, 2, 10, 5) + f"""
+SELECT {_window_cols(10)},
+       list_transform(list_sort(list((estimate, key)), 'DESC'),
+                      lambda s: {{'estimate': CAST(s[1] AS BIGINT), 'key': s[2]}}) AS hot_keys
+FROM ranked GROUP BY g
+"""
