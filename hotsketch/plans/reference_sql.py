@@ -707,3 +707,47 @@ SELECT {_window_cols(10)},
                       lambda s: {{'estimate': CAST(s[1] AS BIGINT), 'key': s[2]}}) AS hot_keys
 FROM ranked GROUP BY g
 """
+
+METRICS_LOG_SINK_SQL = f"""
+WITH s AS ({THROUGHPUT_SAMPLES_SQL}),
+span AS (
+  SELECT CAST({SHARD_EXPR.format(col='event_id', n=10)} AS INTEGER) AS shard,
+         (max(epoch_us(ingest_time)) // 1000) - (min(epoch_us(ingest_time)) // 1000) AS dur
+  FROM purchase_events GROUP BY 1
+)
+SELECT 10 AS cores, shard AS core_id, 'sample' AS kind, printf('%d,%d,%.2f,%d', shard, events, eps, time_ms) AS line FROM s
+UNION ALL
+SELECT 10, shard, 'finish', printf('%d,FINISH,%dms', shard, dur) FROM span
+"""
+
+_STREAM_SUMMARY_CTES = _hot_keys_ctes(_CATEGORY_KEY, 10, 5, 10, 2, 10, 5, **_STREAM) + """
+, _shard_cells AS (SELECT g, shard, row, col, count(*) AS cnt FROM _x GROUP BY ALL),
+_groups AS (SELECT DISTINCT g, shard FROM _x),
+_grid AS (SELECT g, shard, i FROM _groups, range(50) t(i)),
+_counters AS (
+  SELECT _grid.g, _grid.shard, list(coalesce(c.cnt, 0) ORDER BY _grid.i) AS counters
+  FROM _grid LEFT JOIN _shard_cells c ON c.g = _grid.g AND c.shard = _grid.shard AND c.row * 10 + c.col = _grid.i
+  GROUP BY ALL
+), _cands AS (
+  SELECT g, shard, list({'estimate': CAST(est AS BIGINT), 'key': key} ORDER BY rank) AS candidates FROM loc GROUP BY ALL
+)
+"""
+
+STREAM_SHARD_SUMMARIES_SQL = _STREAM_SUMMARY_CTES + f"""
+SELECT {_window_cols(10)}, CAST(shard AS INTEGER) AS shard, counters, candidates
+FROM _counters JOIN _cands USING (g, shard)
+"""
+
+STREAM_WINDOW_MERGE_SQL = _STREAM_SUMMARY_CTES + f"""
+, _wcells AS (SELECT g, row, col, count(*) AS cnt FROM _x GROUP BY ALL),
+_wgrid AS (SELECT DISTINCT g FROM _x),
+_wcounters AS (
+  SELECT w.g, list(coalesce(c.cnt, 0) ORDER BY t.i) AS counters
+  FROM _wgrid w CROSS JOIN range(50) t(i)
+  LEFT JOIN _wcells c ON c.g = w.g AND c.row * 10 + c.col = t.i
+  GROUP BY ALL
+)
+SELECT {_window_cols(10)}, counters, CAST(list_sum(counters[1:10]) AS BIGINT) AS total,
+       (SELECT list_sort(list(DISTINCT p.key)) FROM pooled p WHERE p.g = _wcounters.g) AS keys
+FROM _wcounters
+"""
