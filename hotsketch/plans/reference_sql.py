@@ -751,3 +751,21 @@ SELECT {_window_cols(10)}, counters, CAST(list_sum(counters[1:10]) AS BIGINT) AS
        (SELECT list_sort(list(DISTINCT p.key)) FROM pooled p WHERE p.g = _wcounters.g) AS keys
 FROM _wcounters
 """
+
+SAMPLE_MIX_CHECK_SQL = f"""
+WITH wr AS ({WEIGHTS_RESOLVE_SQL}),
+seen AS (
+  SELECT {CLEAN_CATEGORY_EXPR.format(col='category')} AS category, count(*) AS observed FROM purchase_events
+  WHERE {CLEAN_CATEGORY_EXPR.format(col='category')} IS NOT NULL AND {CLEAN_CATEGORY_EXPR.format(col='category')} <> ''
+  GROUP BY 1
+), both_ AS (
+  SELECT CASE WHEN wr.weight IS NOT NULL THEN coalesce(wr.category, seen.category) END AS category,
+         coalesce(wr.weight, 0.0) AS weight, coalesce(seen.observed, 0) AS observed
+  FROM wr FULL JOIN seen ON wr.category = seen.category
+), rows_ AS (SELECT category, weight, CAST(sum(observed) AS BIGINT) AS observed FROM both_ GROUP BY ALL),
+n AS (SELECT sum(observed) AS n FROM rows_)
+SELECT category, weight, observed, observed / (SELECT n FROM n) AS share,
+       CASE WHEN weight > 0 AND weight < 1
+            THEN (observed - (SELECT n FROM n) * weight) / sqrt((SELECT n FROM n) * weight * (1 - weight)) END AS z
+FROM rows_
+"""
