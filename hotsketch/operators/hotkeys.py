@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from hotsketch.functions.hashing import bucket_array
 from hotsketch.operators.sketch import Sketch, SketchShape, key_columns
-from hotsketch.session import ensure_checkpoint_dir
+from hotsketch.session import ensure_checkpoint_dir, work_dir
 
 
 SLICE_SECONDS = 600
@@ -123,6 +123,14 @@ def raw_key_table(
     return table, table.count() <= BROADCAST_KEYS
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared work folder
+    and return the table read back (cuts lineage; survives executor loss)."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def key_table(rows: DataFrame, key: str, shape: SketchShape) -> tuple[DataFrame, bool]:
     """``(key, cols)`` for the distinct keys of ``rows``, written once with
     ``checkpoint()``, and whether it is small enough to broadcast."""
@@ -170,8 +178,9 @@ def running_estimates(
     Rows are hash-partitioned once by ``(*groups[, slice])``; the running
     count window, the per-key folds and the counts all reuse that
     partitioning, so only small per-key tables move after it.  The folded
-    per-key table is written once with ``checkpoint()``: both results are
-    read from it instead of recomputing the sorted pass.
+    per-key table is written once as a Parquet table in the shared work
+    folder: both results are read from it instead of recomputing the sorted
+    pass, and its lineage ends there.
     """
     g = list(groups)
     sliced = slice_col is not None
@@ -189,8 +198,8 @@ def running_estimates(
         spread.withColumn("_w", F.row_number().over(within))
         .groupBy(*g, "_slice", key, "row", "col")
         .agg(F.max("_w").alias("_w"), F.count(F.lit(1)).alias("n"))
-        .checkpoint()
     )
+    per_key = materialize(per_key, "running-estimates")
     cell_counts = per_key.groupBy(*g, "_slice", "row", "col").agg(F.sum("n").alias("n"))
     if sliced:
         before = Window.partitionBy(*g, "row", "col").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
