@@ -769,3 +769,44 @@ SELECT category, weight, observed, observed / (SELECT n FROM n) AS share,
             THEN (observed - (SELECT n FROM n) * weight) / sqrt((SELECT n FROM n) * weight * (1 - weight)) END AS z
 FROM rows_
 """
+
+# -- seeded draws (set 'default', seed 0) --------------------------------------------
+
+_DRAWS = f"""
+WITH wr AS ({WEIGHTS_RESOLVE_SQL}),
+_cum AS (
+  SELECT category, sum(weight) OVER (ORDER BY category ROWS UNBOUNDED PRECEDING) AS hi,
+         row_number() OVER (ORDER BY category DESC) = 1 AS last_range
+  FROM wr WHERE weight > 0
+), _ranges AS (
+  SELECT category, coalesce(lag(hi) OVER (ORDER BY category), 0.0) AS lo,
+         CASE WHEN last_range THEN 1.0 ELSE hi END AS hi
+  FROM _cum
+), _ids AS (
+  SELECT event_id, min(event_time) AS event_time, min(ingest_time) AS ingest_time FROM purchase_events GROUP BY event_id
+), _u AS (
+  SELECT *, ('0x' || substr(md5('category:0:' || CAST(event_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 AS u
+  FROM _ids
+), drawn AS (
+  SELECT _u.event_id, _u.event_time, _u.ingest_time, r.category FROM _u JOIN _ranges r ON _u.u >= r.lo AND _u.u < r.hi
+), _index AS (
+  SELECT category, product_id, product_name,
+         row_number() OVER (PARTITION BY category ORDER BY product_id NULLS FIRST, product_name NULLS FIRST) - 1 AS slot,
+         count(*) OVER (PARTITION BY category) AS group_size
+  FROM (SELECT product_id, product_name, {CLEAN_CATEGORY_EXPR.format(col='category')} AS category FROM product_catalog)
+  WHERE category IS NOT NULL AND category <> ''
+), products AS (
+  SELECT d.*, i.product_id, i.product_name
+  FROM drawn d JOIN (SELECT DISTINCT category, group_size FROM _index) g USING (category)
+  JOIN _index i ON i.category = d.category
+   AND i.slot = ('0x' || substr(md5('product:0:' || CAST(d.event_id AS VARCHAR)), 1, 8))::BIGINT % g.group_size
+)
+"""
+
+SAMPLE_CATEGORIES_SQL = _DRAWS + "SELECT event_id, category FROM drawn"
+
+SAMPLE_PRODUCTS_SQL = _DRAWS + "SELECT event_id, category, product_id, product_name FROM products"
+
+PURCHASE_GENERATION_SQL = _DRAWS + (
+    "SELECT event_id, event_time, ingest_time, product_id, product_name, category FROM products"
+)

@@ -92,12 +92,13 @@ def weights_resolve(spark: SparkSession, tables_dir: str, set_name: str = "defau
 
 def category_bins(weights: DataFrame, bins: int) -> DataFrame:
     """``(bin, category, lo, hi)``: cumulative ranges of positive weights, each
-    listed under every bin of [0, 1) it overlaps.  The last range ends at 1."""
+    listed under every bin of [0, 1) it overlaps.  Each range starts where
+    the previous one ends and the last ends at 1, so they tile [0, 1)."""
     order = Window.partitionBy(F.lit(0)).orderBy("category")
     ranged = (
         weights.where(F.col("weight") > 0)
         .withColumn("hi", F.sum("weight").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("lo", F.col("hi") - F.col("weight"))
+        .withColumn("lo", F.coalesce(F.lag("hi").over(order), F.lit(0.0)))
         .withColumn("_last", F.row_number().over(order.orderBy(F.col("category").desc())) == 1)
         .withColumn("hi", F.when(F.col("_last"), F.lit(1.0)).otherwise(F.col("hi")))
     )
