@@ -43,8 +43,8 @@ class HotKeyParams:
 
     ``size_s``/``slide_s`` are the sliding window in seconds; ``splits`` is the
     number of time slices per window used to parallelise running counts.
-    By default windows are cut into slices of ten minutes, so short windows
-    stay whole and a day-long group is spread over 144 tasks.
+    Jobs leave it unset and size it from the input (``sized_for``); unsized,
+    windows are cut into ten-minute slices.
     """
 
     width: int = 10
