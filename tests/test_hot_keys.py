@@ -92,3 +92,15 @@ def test_slices_sized_from_density():
     per_group = 10**12 / 7 / 10
     assert big.slices >= per_group / ROWS_PER_SLICE
     assert HotKeyParams(splits=3).sized_for(10**12, 1).slices == 3
+
+
+def test_results_do_not_depend_on_partitioning(spark, small):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(tuple(r) for r in hk.heavy_hitters(spark, small).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = sorted(tuple(r) for r in hk.heavy_hitters(spark, small).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
