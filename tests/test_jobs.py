@@ -103,3 +103,21 @@ def test_throughput_samples_against_loop(spark, small):
     assert len(got) == len(expected)
     for a, b in zip(got, sorted(expected)):
         assert a[:2] == b[:2] and abs(a[2] - b[2]) < 1e-9 and a[3] == b[3]
+
+
+def test_catalog_scan_fails_on_missing_bound_column(spark, tmp_path):
+    import pytest
+
+    # Made-up export without a product_name column.
+    path = tmp_path / "no_name.csv"
+    path.write_text("product_id,Category\nP1,Office|Printers\n")
+    with pytest.raises(catalog_source.MissingInputError, match="product_name"):
+        catalog_source.catalog_scan(spark, str(path))
+
+
+def test_catalog_scan_binds_category_header_in_any_case(spark, tmp_path):
+    # Made-up export: quoted name with a doubled quote and a line break, extra column.
+    path = tmp_path / "ok.csv"
+    path.write_text('product_id,product_name,CATEGORY,price\nP2,"24"" plotter\nwide",Office|Printers,900\n')
+    rows = catalog_source.catalog_scan(spark, str(path)).collect()
+    assert [tuple(r) for r in rows] == [("P2", '24" plotter\nwide', "Office|Printers")]
