@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotsketch.llm import bpe, folds, language, neighbours, packing, pii, quality, repetition, simhash, toxicity
+from hotsketch.llm import bpe, folds, language, neighbours, packing, passages, pii, quality, repetition, simhash, toxicity
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,10 +88,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", (folds.fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def quality_classifier(spark: SparkSession, sf_dir: str) -> quality.Classifier | None:
+def quality_classifier(docs: DataFrame, sf_dir: str) -> quality.Classifier | None:
     """Learned from trusted documents, four fifths of those labelled good, and
     from as many documents whose labels aren't looked at."""
-    docs, labels = documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    labels = docs.sparkSession.read.parquet(f"{sf_dir}/labels.parquet")
     trusted = labels.where((F.col("quality") == 1) & (folds.fold("doc_id", 5) != 0))
     unlabelled = docs.select("doc_id", F.lit(0).alias("drawn"))
     return quality.learn_quality(
@@ -102,7 +102,8 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> quality.Classifier |
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document; ``held_out`` marks the fifth whose labels were
     not used."""
-    scored = quality.score_quality(documents(spark, sf_dir), quality_classifier(spark, sf_dir))
+    docs = documents(spark, sf_dir)
+    scored = quality.score_quality(docs, quality_classifier(docs, sf_dir))
     return scored.select("doc_id", (folds.fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -113,4 +114,11 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints lie within four bits."""
-    return simhash.near_duplicates(documents(spark, sf_dir), shingle=4, distance=4)
+    return simhash.near_duplicates(documents(spark, sf_dir), shingle=4, distance=4).select("doc_id", "fingerprint", "component_id")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and
+    a digest of what remains."""
+    cleaned = passages.remove_repeated_passages(documents(spark, sf_dir), length=50)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

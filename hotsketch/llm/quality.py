@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from hotsketch.llm.texts import flat_bytes, map_texts
 from hotsketch.llm.words import find_words, prefix_hashes, span_hashes
@@ -123,12 +125,26 @@ def learn_quality(positive: DataFrame, unlabelled: DataFrame) -> Classifier | No
     return fit(p, u, estimate_prior(p, u)) if min(len(p), len(u)) >= 10 else None
 
 
+def quality_score(classifier: Classifier | None, text: str = "text") -> Column:
+    """The score as a column expression; it leaves all other columns alone."""
+
+    @arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(score_texts(texts, classifier))
+
+    return score(F.col(text))
+
+
+def score_texts(texts: pa.Array, classifier: Classifier | None) -> np.ndarray:
+    return classifier.score(features(texts)) if classifier else np.full(len(texts), 0.5)
+
+
 def score_quality(docs: DataFrame, classifier: Classifier | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``score``, the estimated probability that a text is good.
     Null and empty texts are scored by their form like any other; without a
     classifier every score is 0.5."""
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"score": pa.array(classifier.score(features(texts)) if classifier else np.full(len(texts), 0.5))}
+        return {"score": pa.array(score_texts(texts, classifier))}
 
     return map_texts(docs, doc_id, text, compute, "score double")

@@ -51,13 +51,16 @@ def fingerprint(text: bytes, shingle: int, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint of every text as a long; null
-    texts count as empty."""
+    """``doc_id``; ``bits``, the fingerprint of every text as a long; and ``mark``,
+    the XXH64 of the whole text.  Null texts count as empty."""
+    import xxhash
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"bits": pa.array([fingerprint(t, shingle) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())}
+        raw = texts.cast(pa.binary()).to_pylist()
+        marks = np.array([xxhash.xxh64_intdigest(t, 42) for t in raw], np.uint64).view(np.int64)
+        return {"bits": pa.array([fingerprint(t, shingle) for t in raw], pa.int64()), "mark": pa.array(marks)}
 
-    return map_texts(docs, doc_id, text, compute, "bits long")
+    return map_texts(docs, doc_id, text, compute, "bits long, mark long")
 
 
 class BKTree:
@@ -181,9 +184,9 @@ def as_links(links: list[tuple[int, int]]) -> pa.RecordBatch:
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of near-duplicates of every document.
 
-    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
-    ``component_id``, the smallest id that links of at most ``distance`` bits
-    lead to.  Texts without words share the fingerprint 0.  Repeated rows stay,
+    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits), ``component_id``
+    (the smallest id that links of at most ``distance`` bits lead to) and ``mark``,
+    a hash of the text that tells apart rows with the same id.  Texts without words share the fingerprint 0.  Repeated rows stay,
     in one group; rows without an id come back with their group but never name one.
     """
     marked = stored(fingerprints(docs, shingle, doc_id, text), "fingerprints")
@@ -193,4 +196,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, doc_id
     named = links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
     joined = connected_components(named.where("a is not null and b is not null"))
     groups = nodes.join(joined, F.col("first") == F.col("node"), "left").select("bits", F.coalesce("component", "first").alias("component_id"))
-    return marked.join(groups, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return marked.join(groups, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "mark")
+
+
+def first_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text`` and any others) without
+    near-duplicates: each group keeps the document of the smallest id.  Rows that
+    repeat it count once; rows without an id all stay."""
+    groups = near_duplicates(docs.where("doc_id is not null"), shingle, distance)
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min("mark").alias("mark")).select(F.col("doc_id").alias("first_id"), "mark")
+    body = F.coalesce("text", F.lit(""))
+    kept = docs.join(first, (F.col("doc_id") == F.col("first_id")) & (F.xxhash64(body) == F.col("mark")), "left_semi")
+    return kept.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
