@@ -32,10 +32,10 @@ from pyspark.sql.functions import arrow_udf
 
 from hotsketch.llm.components import stored
 from hotsketch.llm.texts import flat_bytes, slices
-from hotsketch.llm.words import INVERSE, mix, powers, prefix_hashes, span_hashes
+from hotsketch.llm.words import INVERSE, mix, powers, prefix_hashes, repeated, span_hashes
 
 #: Length of the substrings whose smallest hash marks a piece.
-SEED = 20
+SEED = 24
 #: Corpus text behind the hashes, and behind the pieces, that one group compares.
 COMPARED_BYTES, SORTED_BYTES = 48 << 20, 4 << 20
 #: Never part of UTF-8 text: ends a piece.
@@ -147,6 +147,8 @@ def earlier_strings(distinct: pa.Array, owner: np.ndarray, length: int) -> tuple
     and end of each part whose strings of ``length`` bytes all occur in a piece
     with a smaller owner.
     """
+    if not len(distinct):
+        return (np.zeros(0, np.int64),) * 3
     flat, at = flat_bytes_of(distinct)
     size = np.diff(at)
     text = np.full(len(flat) + len(size), END, np.uint8)
@@ -267,8 +269,8 @@ def shared_pieces(candidates: DataFrame) -> DataFrame:
 
 
 def cut_pieces(docs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
-    """The text of shared pieces: ``shard``, ``doc_id``, ``mark``, ``at``, ``end``
-    and ``piece``.  Where a task sees a piece in several documents, all but the
+    """The text of shared pieces: ``shard``, ``doc_id``, ``mark``, ``at``, ``end``,
+    ``value`` (the hash) and ``piece``.  Where a task sees a piece in several documents, all but the
     smallest lose it at once; those rows have no text."""
     every = shared.groupBy(*KEY).agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("at", "size", "value")])
 
@@ -292,7 +294,7 @@ def cut_pieces(docs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
                 shard = (value[lead].view(np.uint64) // np.uint64(7) % np.uint64(shards)).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array(shard), "doc_id": ids[lead], "mark": marks[lead],
-                    "at": pa.array(at[lead], pa.int32()), "end": pa.array((at + size)[lead], pa.int32()), "piece": pa.array(text, pa.binary()),
+                    "at": pa.array(at[lead], pa.int32()), "end": pa.array((at + size)[lead], pa.int32()), "value": value[lead], "piece": pa.array(text, pa.binary()),
                 })
                 order = np.flatnonzero(~lead)
                 order = order[np.lexsort((at[order], doc[order]))]
@@ -303,10 +305,10 @@ def cut_pieces(docs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
                     tail = np.append(head[1:], len(d)) - 1
                     yield pa.RecordBatch.from_pydict({
                         "shard": pa.array(d[head] % shards, pa.int32()), "doc_id": ids[order][head], "mark": marks[order][head],
-                        "at": pa.array(a[head], pa.int32()), "end": pa.array(e[tail], pa.int32()), "piece": pa.nulls(len(head), pa.binary()),
+                        "at": pa.array(a[head], pa.int32()), "end": pa.array(e[tail], pa.int32()), "value": np.zeros(len(head), np.int64), "piece": pa.nulls(len(head), pa.binary()),
                     })
 
-    schema = "shard int, doc_id long, mark long, at int, end int, piece binary"
+    schema = "shard int, doc_id long, mark long, at int, end int, value long, piece binary"
     return docs.join(every, KEY).select(*KEY, "text", "at", "size", "value").mapInArrow(run, schema)
 
 
@@ -323,7 +325,12 @@ def earlier_ranges(cut: DataFrame, length: int) -> DataFrame:
         piece, ids = coded.indices.to_numpy(), table.column("doc_id").to_numpy()
         owner = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
         np.minimum.at(owner, piece, ids)
-        of, first, end = earlier_strings(coded.dictionary, owner, length)
+        # A hash that only one piece has leaves nothing to compare.
+        value = np.empty(len(owner), np.int64)
+        value[piece] = table.column("value").to_numpy()
+        several = np.flatnonzero(repeated(value))
+        of, first, end = earlier_strings(coded.dictionary.take(pa.array(several)), owner[several], length)
+        of = several[of]
         later = table.filter(pa.array(ids > owner[piece])).select([*KEY, "at", "end"])
         # The first holder of a piece loses the parts that other pieces hold earlier.
         mine = np.flatnonzero(ids == owner[piece])
