@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -35,9 +36,9 @@ from hotsketch.llm.texts import flat_bytes, slices
 from hotsketch.llm.words import INVERSE, mix, powers, prefix_hashes, repeated, span_hashes
 
 #: Length of the substrings whose smallest hash marks a piece.
-SEED = 24
+SEED = 16
 #: Corpus text behind the hashes, and behind the pieces, that one group compares.
-COMPARED_BYTES, SORTED_BYTES = 48 << 20, 4 << 20
+COMPARED_BYTES, SORTED_BYTES = 32 << 20, 4 << 20
 #: Never part of UTF-8 text: ends a piece.
 END = 0xFF
 KEY = ["doc_id", "mark"]
@@ -71,7 +72,7 @@ def pieces(flat: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, .
     change = (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
     first = np.flatnonzero(inside & np.append(True, change))
     last = np.flatnonzero(inside & np.append(change | ~inside[1:], True))
-    return doc[first], first - at[doc[first]], last - first + length, least[first] >> np.uint64(7)
+    return doc[first], first - at[doc[first]], last - first + length, mix(least[first] >> np.uint64(7))
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -177,6 +178,22 @@ def flat_bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(values.buffers()[2], np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def packed(text: str) -> Column:
+    """A text column compressed for a shuffle, to well under half its size."""
+
+    @arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return pa.array([compress(t) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+    return pack(F.col(text))
+
+
+def unpacked(values: pa.Array) -> pa.Array:
+    expand = zstandard.ZstdDecompressor().decompress
+    return pa.array([expand(v) for v in values.to_pylist()], pa.binary()).cast(pa.string())
+
+
 def groups(values: np.ndarray) -> np.ndarray:
     """Where runs of equal values begin."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
@@ -218,7 +235,7 @@ def candidate_hashes(docs: DataFrame, length: int, shards: int) -> DataFrame:
                 out: dict[str, list] = {c: [] for c in ("shard", "known", "ids", "marks", "doc", "at", "size", "value")}
                 for number, settled, chosen, places in rows:
                     present, index = np.unique(doc[chosen], return_inverse=True)
-                    made = (number, settled, ids[present], marks[present], index.astype(np.int32), places.astype(np.int32), size[chosen].astype(np.int16), value[chosen].view(np.int64))
+                    made = (number, settled, ids[present], marks[present], index.astype(np.int32), places.astype(np.int32), size[chosen].astype(np.int16), (value[chosen] >> np.uint64(32)).astype(np.uint32).view(np.int32))
                     for column, x in zip(out.values(), made, strict=True):
                         column.append(x)
                 yield pa.RecordBatch.from_pydict({k: pa.array(v, kind) for (k, v), kind in zip(out.items(), CANDIDATE_TYPES, strict=True)})
@@ -226,8 +243,8 @@ def candidate_hashes(docs: DataFrame, length: int, shards: int) -> DataFrame:
     return docs.select(*KEY, "text").mapInArrow(run, CANDIDATES)
 
 
-CANDIDATES = "shard int, known boolean, ids array<long>, marks array<long>, doc array<int>, at array<int>, size array<smallint>, value array<long>"
-CANDIDATE_TYPES = [pa.int32(), pa.bool_(), *(pa.list_(t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int16(), pa.int64()))]
+CANDIDATES = "shard int, known boolean, ids array<long>, marks array<int>, doc array<int>, at array<int>, size array<smallint>, value array<int>"
+CANDIDATE_TYPES = [pa.int32(), pa.bool_(), *(pa.list_(t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int16(), pa.int32()))]
 
 
 def shared_pieces(candidates: DataFrame) -> DataFrame:
@@ -244,17 +261,20 @@ def shared_pieces(candidates: DataFrame) -> DataFrame:
             count = column["doc"].value_lengths().to_numpy()
             documents = column["ids"].value_lengths().to_numpy()
             flat = {c: v.flatten().to_numpy() for c, v in column.items()}
-            doc = flat["doc"] + np.repeat(np.cumsum(documents) - documents, count)
-            ids, marks, at, size, value = flat["ids"][doc], flat["marks"][doc], flat["at"], flat["size"], flat["value"]
+            doc = flat["doc"] + np.repeat((np.cumsum(documents) - documents).astype(np.int32), count)
+            at, size, value = flat["at"], flat["size"], flat["value"]
             if not known:
-                order = np.argsort(value)
-                begin = groups(value[order])
-                ordered = ids[order]
+                # Sorted together with their positions, which is faster than sorting indirectly.
+                key = value.view(np.uint32).astype(np.uint64) << np.uint64(32) | np.arange(len(value), dtype=np.uint64)
+                key.sort()
+                order = key.astype(np.uint32)
+                begin = groups(key >> np.uint64(32))
+                ordered = flat["ids"][doc[order]]
                 two = np.minimum.reduceat(ordered, begin) < np.maximum.reduceat(ordered, begin)
                 keep = order[np.repeat(two, np.diff(np.append(begin, len(order))))]
                 keep = keep[at[keep] >= 0]
-                ids, marks, at, size, value = ids[keep], marks[keep], at[keep], size[keep], value[keep]
-            kept.append((ids, marks, at, size, value))
+                doc, at, size, value = doc[keep], at[keep], size[keep], value[keep]
+            kept.append((flat["ids"][doc], flat["marks"][doc], at, size, value))
         if not kept:
             kept = [tuple(np.zeros(0, np.int64) for _ in range(5))]
         ids, marks, at, size, value = (np.concatenate(x) for x in zip(*kept, strict=True))
@@ -262,10 +282,10 @@ def shared_pieces(candidates: DataFrame) -> DataFrame:
         ids, marks, at, size, value = ids[order], marks[order], at[order], size[order], value[order]
         begin = np.union1d(groups(ids), groups(marks)).astype(np.int64)
         ends = pa.array(np.append(begin, len(ids)), pa.int32())
-        lists = [pa.ListArray.from_arrays(ends, pa.array(x, t)) for x, t in ((at, pa.int32()), (size, pa.int16()), (value, pa.int64()))]
-        return pa.Table.from_arrays([pa.array(ids[begin], pa.int64()), pa.array(marks[begin], pa.int64()), *lists], [*KEY, "at", "size", "value"])
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x, t)) for x, t in ((at, pa.int32()), (size, pa.int16()), (value, pa.int32()))]
+        return pa.Table.from_arrays([pa.array(ids[begin], pa.int64()), pa.array(marks[begin], pa.int32()), *lists], [*KEY, "at", "size", "value"])
 
-    return candidates.groupBy("shard").applyInArrow(settle, "doc_id long, mark long, at array<int>, size array<smallint>, value array<long>")
+    return candidates.groupBy("shard").applyInArrow(settle, "doc_id long, mark int, at array<int>, size array<smallint>, value array<int>")
 
 
 def cut_pieces(docs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
@@ -276,8 +296,8 @@ def cut_pieces(docs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                flat, begin = flat_bytes(part.column("text"))
+            for part in slices(batch, "text", 1 << 20):
+                flat, begin = flat_bytes(unpacked(part.column("text")))
                 at, size, value = (part.column(c).flatten().to_numpy() for c in ("at", "size", "value"))
                 doc = np.repeat(np.arange(part.num_rows), part.column("at").value_lengths().to_numpy())
                 ids, marks = (part.column(c).to_numpy()[doc] for c in KEY)
@@ -291,7 +311,7 @@ def cut_pieces(docs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
                 lead = ids == least
                 body = flat.tobytes()
                 text = [body[a:b] for a, b in zip(start[lead].tolist(), (start + size)[lead].tolist(), strict=True)]
-                shard = (value[lead].view(np.uint64) // np.uint64(7) % np.uint64(shards)).astype(np.int32)
+                shard = (value[lead].view(np.uint32) % shards).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array(shard), "doc_id": ids[lead], "mark": marks[lead],
                     "at": pa.array(at[lead], pa.int32()), "end": pa.array((at + size)[lead], pa.int32()), "value": value[lead], "piece": pa.array(text, pa.binary()),
@@ -305,11 +325,11 @@ def cut_pieces(docs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
                     tail = np.append(head[1:], len(d)) - 1
                     yield pa.RecordBatch.from_pydict({
                         "shard": pa.array(d[head] % shards, pa.int32()), "doc_id": ids[order][head], "mark": marks[order][head],
-                        "at": pa.array(a[head], pa.int32()), "end": pa.array(e[tail], pa.int32()), "value": np.zeros(len(head), np.int64), "piece": pa.nulls(len(head), pa.binary()),
+                        "at": pa.array(a[head], pa.int32()), "end": pa.array(e[tail], pa.int32()), "value": np.zeros(len(head), np.int32), "piece": pa.nulls(len(head), pa.binary()),
                     })
 
-    schema = "shard int, doc_id long, mark long, at int, end int, value long, piece binary"
-    return docs.join(every, KEY).select(*KEY, "text", "at", "size", "value").mapInArrow(run, schema)
+    schema = "shard int, doc_id long, mark int, at int, end int, value int, piece binary"
+    return docs.withColumn("text", packed("text")).join(every, KEY).select(*KEY, "text", "at", "size", "value").mapInArrow(run, schema)
 
 
 def earlier_ranges(cut: DataFrame, length: int) -> DataFrame:
@@ -326,7 +346,7 @@ def earlier_ranges(cut: DataFrame, length: int) -> DataFrame:
         owner = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
         np.minimum.at(owner, piece, ids)
         # A hash that only one piece has leaves nothing to compare.
-        value = np.empty(len(owner), np.int64)
+        value = np.empty(len(owner), np.int32)
         value[piece] = table.column("value").to_numpy()
         several = np.flatnonzero(repeated(value))
         of, first, end = earlier_strings(coded.dictionary.take(pa.array(several)), owner[several], length)
@@ -343,7 +363,7 @@ def earlier_ranges(cut: DataFrame, length: int) -> DataFrame:
         parts = [own.column("doc_id"), own.column("mark"), pa.array(at + first[part], pa.int32()), pa.array(at + end[part], pa.int32())]
         return pa.concat_tables([settled, later, pa.Table.from_arrays(parts, [*KEY, "at", "end"])])
 
-    return cut.groupBy("shard").applyInArrow(settle, "doc_id long, mark long, at int, end int")
+    return cut.groupBy("shard").applyInArrow(settle, "doc_id long, mark int, at int, end int")
 
 
 def without(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -358,14 +378,15 @@ def without(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
 
 
 def cut_out(text: str, ranges: str) -> Column:
-    """``kept`` and ``n_spans`` of texts without their byte ranges; null ranges
-    leave a text whole."""
+    """``n_bytes`` of packed texts, and ``kept`` and ``n_spans`` without their byte
+    ranges; null ranges leave a text whole."""
 
-    @arrow_udf("struct<kept:binary,n_spans:long>")
+    @arrow_udf("struct<n_bytes:long,kept:binary,n_spans:long>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        pairs = zip(texts.cast(pa.binary()).to_pylist(), found, strict=True)
-        made = [without(t, [(r["at"], r["end"]) for r in f.as_py()]) if f.is_valid else (t, 0) for t, f in pairs]
-        return pa.StructArray.from_arrays([pa.array([k for k, _ in made], pa.binary()), pa.array([n for _, n in made], pa.int64())], ["kept", "n_spans"])
+        pairs = zip(unpacked(texts).cast(pa.binary()).to_pylist(), found, strict=True)
+        made = [(len(t), *(without(t, [(r["at"], r["end"]) for r in f.as_py()]) if f.is_valid else (t, 0))) for t, f in pairs]
+        sizes, kept, spans = zip(*made, strict=True) if made else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, pa.int64())], ["n_bytes", "kept", "n_spans"])
 
     return cut(F.col(text), F.col(ranges))
 
@@ -394,13 +415,13 @@ def remove_repeated_passages(
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rest = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("rest")] if carry else []
     # Rows that share an id are told apart by a hash of their text.
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(body).alias("mark"), body.alias("text"), *rest)
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.hash(body).alias("mark"), body.alias("text"), *rest)
     known = docs.where("doc_id is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     compared, sorted_shards = size // COMPARED_BYTES + 1, size // SORTED_BYTES + 1
     shared = shared_pieces(candidate_hashes(known, length, compared))
     ranges = earlier_ranges(cut_pieces(known, shared, sorted_shards), length)
     ranges = stored(ranges.groupBy(*KEY).agg(F.collect_list(F.struct("at", "end")).alias("ranges")), "passages")
-    cut = docs.join(ranges, KEY, "left").withColumn("cut", cut_out("text", "ranges"))
-    size, left = F.octet_length("text").cast("long"), F.octet_length("cut.kept")
-    return cut.select("doc_id", "cut.kept", size.alias("n_bytes"), (size - left).alias("n_removed"), "cut.n_spans", *(["rest"] if carry else []))
+    cut = docs.withColumn("text", packed("text")).join(ranges, KEY, "left").withColumn("cut", cut_out("text", "ranges"))
+    removed = F.col("cut.n_bytes") - F.octet_length("cut.kept")
+    return cut.select("doc_id", "cut.kept", "cut.n_bytes", removed.alias("n_removed"), "cut.n_spans", *(["rest"] if carry else []))
