@@ -35,7 +35,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LATIN = "[A-Za-zÀ-ÖØ-öø-ɏ]+"
 WORD, WORD_AND_MARK = re.compile(f" ?{LATIN}"), re.compile(f"({LATIN})([^\\s\\w'])")
 #: Pieces kept per worker, and the longest piece worth keeping.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 CACHED_LENGTH = 64
 
 
@@ -206,7 +206,7 @@ def decode_ids(codec: ByteBPE, ids: str):
 
     @arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        flat, at = column.flatten().to_pylist(), np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0))])
-        return pa.array([codec.decode(flat[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
+        flat, at = column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0))])
+        return pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
 
     return decode(F.col(ids))

@@ -194,6 +194,24 @@ def unpacked(values: pa.Array) -> pa.Array:
     return pa.array([expand(v) for v in values.to_pylist()], pa.binary()).cast(pa.string())
 
 
+def squeezed(arrays: list[np.ndarray]) -> bytes:
+    """Arrays of equal length as compressed bytes.  The first bytes of all
+    numbers come first, then the second ones: neighbours are alike there."""
+    planes = [x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes() for x in arrays]
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
+
+
+def spread(data: bytes, types: tuple) -> list[np.ndarray]:
+    """The arrays that ``squeezed`` has packed."""
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    widths = [np.dtype(t).itemsize for t in types]
+    count, out, at = len(raw) // sum(widths), [], 0
+    for kind, width in zip(types, widths, strict=True):
+        out.append(np.ascontiguousarray(raw[at : at + width * count].reshape(width, count).T).view(kind).ravel())
+        at += width * count
+    return out
+
+
 def groups(values: np.ndarray) -> np.ndarray:
     """Where runs of equal values begin."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
@@ -232,24 +250,35 @@ def candidate_hashes(docs: DataFrame, length: int, shards: int) -> DataFrame:
                 ask, place, shard = ask[order], place[order], shard[order]
                 cuts = [*groups(shard), len(shard)]
                 rows += [(int(shard[a]), False, ask[a:b], place[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                out: dict[str, list] = {c: [] for c in ("shard", "known", "ids", "marks", "doc", "at", "size", "value")}
+                short = (value >> np.uint64(32)).astype(np.uint32)
+                out: dict[str, list] = {"shard": [], "known": [], "documents": [], "pieces": []}
                 for number, settled, chosen, places in rows:
                     present, index = np.unique(doc[chosen], return_inverse=True)
-                    made = (number, settled, ids[present], marks[present], index.astype(np.int32), places.astype(np.int32), size[chosen].astype(np.int16), (value[chosen] >> np.uint64(32)).astype(np.uint32).view(np.int32))
-                    for column, x in zip(out.values(), made, strict=True):
+                    packed_pieces = [index.astype(np.int32), places.astype(np.int32), size[chosen].astype(np.int16), short[chosen]]
+                    for column, x in zip(out.values(), (number, settled, squeezed([ids[present], marks[present]]), squeezed(packed_pieces)), strict=True):
                         column.append(x)
-                yield pa.RecordBatch.from_pydict({k: pa.array(v, kind) for (k, v), kind in zip(out.items(), CANDIDATE_TYPES, strict=True)})
+                kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_pydict({k: pa.array(v, kind) for (k, v), kind in zip(out.items(), kinds, strict=True)})
 
-    return docs.select(*KEY, "text").mapInArrow(run, CANDIDATES)
+    return docs.select(*KEY, "text").mapInArrow(run, "shard int, known boolean, documents binary, pieces binary")
 
 
-CANDIDATES = "shard int, known boolean, ids array<long>, marks array<int>, doc array<int>, at array<int>, size array<smallint>, value array<int>"
-CANDIDATE_TYPES = [pa.int32(), pa.bool_(), *(pa.list_(t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int16(), pa.int32()))]
+DOCUMENT, PIECE, RANGE = (np.int64, np.int32), (np.int32, np.int32, np.int16, np.uint32), (np.int32, np.int32, np.int32, np.uint32)
+
+
+def collected(documents: pa.Array, packed_pieces: pa.Array, types: tuple = PIECE) -> tuple[np.ndarray, ...]:
+    """Ids and marks of all documents, and for all pieces the number of their
+    document in these, first byte, size and hash."""
+    owners = [spread(d, DOCUMENT) for d in documents.to_pylist()]
+    own = [spread(p, types) for p in packed_pieces.to_pylist()]
+    before = np.cumsum([0] + [len(o[0]) for o in owners])
+    doc = np.concatenate([p[0] + np.int32(n) for p, n in zip(own, before, strict=False)])
+    return (*(np.concatenate(x) for x in zip(*owners, strict=True)), doc, *(np.concatenate(x) for x in list(zip(*own, strict=True))[1:]))
 
 
 def shared_pieces(candidates: DataFrame) -> DataFrame:
-    """``doc_id``, ``mark`` and the lists ``at``, ``size``, ``value`` of the pieces
-    whose hash occurs in two documents; a document has one row per shard."""
+    """``doc_id``, ``mark`` and ``pieces``, packed as ``SHARED``, whose hash occurs in
+    two documents; a document has one row per shard."""
 
     def settle(table: pa.Table) -> pa.Table:
         kept = []
@@ -257,111 +286,127 @@ def shared_pieces(candidates: DataFrame) -> DataFrame:
             rows = table.filter(pc.equal(table.column("known"), known)).combine_chunks()
             if not rows.num_rows:
                 continue
-            column = {c: rows.column(c).combine_chunks() for c in ("ids", "marks", "doc", "at", "size", "value")}
-            count = column["doc"].value_lengths().to_numpy()
-            documents = column["ids"].value_lengths().to_numpy()
-            flat = {c: v.flatten().to_numpy() for c, v in column.items()}
-            doc = flat["doc"] + np.repeat((np.cumsum(documents) - documents).astype(np.int32), count)
-            at, size, value = flat["at"], flat["size"], flat["value"]
+            ids, marks, doc, at, size, value = collected(rows.column("documents"), rows.column("pieces"))
             if not known:
                 # Sorted together with their positions, which is faster than sorting indirectly.
-                key = value.view(np.uint32).astype(np.uint64) << np.uint64(32) | np.arange(len(value), dtype=np.uint64)
+                key = value.astype(np.uint64) << np.uint64(32) | np.arange(len(value), dtype=np.uint64)
                 key.sort()
                 order = key.astype(np.uint32)
                 begin = groups(key >> np.uint64(32))
-                ordered = flat["ids"][doc[order]]
+                ordered = ids[doc[order]]
                 two = np.minimum.reduceat(ordered, begin) < np.maximum.reduceat(ordered, begin)
                 keep = order[np.repeat(two, np.diff(np.append(begin, len(order))))]
                 keep = keep[at[keep] >= 0]
                 doc, at, size, value = doc[keep], at[keep], size[keep], value[keep]
-            kept.append((flat["ids"][doc], flat["marks"][doc], at, size, value))
+            kept.append((ids[doc], marks[doc], at, size, value))
         if not kept:
             kept = [tuple(np.zeros(0, np.int64) for _ in range(5))]
         ids, marks, at, size, value = (np.concatenate(x) for x in zip(*kept, strict=True))
         order = np.lexsort((marks, ids))
         ids, marks, at, size, value = ids[order], marks[order], at[order], size[order], value[order]
         begin = np.union1d(groups(ids), groups(marks)).astype(np.int64)
-        ends = pa.array(np.append(begin, len(ids)), pa.int32())
-        lists = [pa.ListArray.from_arrays(ends, pa.array(x, t)) for x, t in ((at, pa.int32()), (size, pa.int16()), (value, pa.int32()))]
-        return pa.Table.from_arrays([pa.array(ids[begin], pa.int64()), pa.array(marks[begin], pa.int32()), *lists], [*KEY, "at", "size", "value"])
+        body = np.empty(len(ids), SHARED)
+        body["at"], body["size"], body["value"] = at, size, value
+        raw, ends = body.tobytes(), np.append(begin, len(ids)) * SHARED.itemsize
+        lists = pa.array([raw[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.binary())
+        return pa.Table.from_arrays([pa.array(ids[begin], pa.int64()), pa.array(marks[begin], pa.int32()), lists], [*KEY, "pieces"])
+
+    return candidates.groupBy("shard").applyInArrow(settle, "doc_id long, mark int, pieces binary")
 
-    return candidates.groupBy("shard").applyInArrow(settle, "doc_id long, mark int, at array<int>, size array<smallint>, value array<int>")
+
+#: A shared piece: first byte, size and hash.
+SHARED = np.dtype([("at", "<i4"), ("size", "<i2"), ("value", "<u4")])
 
 
 def cut_pieces(docs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
-    """The text of shared pieces: ``shard``, ``doc_id``, ``mark``, ``at``, ``end``,
-    ``value`` (the hash) and ``piece``.  Where a task sees a piece in several documents, all but the
-    smallest lose it at once; those rows have no text."""
-    every = shared.groupBy(*KEY).agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("at", "size", "value")])
+    """The text of shared pieces by shard of their hash, many to a row.
+
+    Where a task sees a piece in several documents, all but the smallest lose it
+    at once: those ranges (``at``, ``size``) go out without text, as ``settled``.
+    """
+    every = shared.groupBy(*KEY).agg(F.collect_list("pieces").alias("pieces"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = 0
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text", 2 << 20):
                 flat, begin = flat_bytes(unpacked(part.column("text")))
-                at, size, value = (part.column(c).flatten().to_numpy() for c in ("at", "size", "value"))
-                doc = np.repeat(np.arange(part.num_rows), part.column("at").value_lengths().to_numpy())
-                ids, marks = (part.column(c).to_numpy()[doc] for c in KEY)
-                start = begin[doc] + at
+                found = [b"".join(p) for p in part.column("pieces").to_pylist()]
+                own = np.frombuffer(b"".join(found), SHARED)
+                doc = np.repeat(np.arange(part.num_rows), [len(f) // SHARED.itemsize for f in found])
+                ids, marks = (part.column(c).to_numpy() for c in KEY)
+                start, size = begin[doc] + own["at"], own["size"].astype(np.int64)
                 # Equal hashes of equal length: the same piece.
                 same = span_hashes(prefix_hashes(flat), start, start + size)
-                order = np.lexsort((ids, same))
+                order = np.lexsort((ids[doc], same))
                 first = groups(same[order])
-                least = np.empty(len(ids), np.int64)
-                least[order] = np.repeat(ids[order[first]], np.diff(np.append(first, len(order))))
-                lead = ids == least
-                body = flat.tobytes()
-                text = [body[a:b] for a, b in zip(start[lead].tolist(), (start + size)[lead].tolist(), strict=True)]
-                shard = (value[lead].view(np.uint32) % shards).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({
-                    "shard": pa.array(shard), "doc_id": ids[lead], "mark": marks[lead],
-                    "at": pa.array(at[lead], pa.int32()), "end": pa.array((at + size)[lead], pa.int32()), "value": value[lead], "piece": pa.array(text, pa.binary()),
-                })
-                order = np.flatnonzero(~lead)
-                order = order[np.lexsort((at[order], doc[order]))]
-                if len(order):
-                    d, a, e = doc[order], at[order], (at + size)[order]
-                    joined = np.append(False, (d[1:] == d[:-1]) & (a[1:] <= e[:-1]))
-                    head = np.flatnonzero(~joined)
-                    tail = np.append(head[1:], len(d)) - 1
-                    yield pa.RecordBatch.from_pydict({
-                        "shard": pa.array(d[head] % shards, pa.int32()), "doc_id": ids[order][head], "mark": marks[order][head],
-                        "at": pa.array(a[head], pa.int32()), "end": pa.array(e[tail], pa.int32()), "value": np.zeros(len(head), np.int32), "piece": pa.nulls(len(head), pa.binary()),
-                    })
-
-    schema = "shard int, doc_id long, mark int, at int, end int, value int, piece binary"
-    return docs.withColumn("text", packed("text")).join(every, KEY).select(*KEY, "text", "at", "size", "value").mapInArrow(run, schema)
+                least = np.empty(len(doc), np.int64)
+                least[order] = np.repeat(ids[doc][order[first]], np.diff(np.append(first, len(order))))
+                lead = ids[doc] == least
+                shard = np.where(lead, own["value"] % np.uint32(shards), shards).astype(np.int64)
+                order = np.lexsort((start, shard))
+                cuts, body, turn = [*groups(shard[order]), len(order)], flat.tobytes(), turn + 1
+                out: dict[str, list] = {"shard": [], "settled": [], "documents": [], "pieces": [], "text": []}
+                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                    chosen = order[a:b]
+                    settled = shard[chosen[0]] == shards
+                    if settled:
+                        # Ranges of one document that touch become one.
+                        d, low, high = doc[chosen], start[chosen], (start + size)[chosen]
+                        head = np.flatnonzero(np.append(True, (d[1:] != d[:-1]) | (low[1:] > high[:-1])))
+                        tail = np.append(head[1:], len(d)) - 1
+                        chosen, width = chosen[head], high[tail] - low[head]
+                    present, index = np.unique(doc[chosen], return_inverse=True)
+                    ranges = [index.astype(np.int32), own["at"][chosen], (width if settled else size[chosen]).astype(np.int32), own["value"][chosen]]
+                    spans = [] if settled else zip(start[chosen].tolist(), (start + size)[chosen].tolist(), strict=True)
+                    text = zstandard.ZstdCompressor(level=1).compress(b"".join(body[x:y] for x, y in spans))
+                    made = (turn % shards if settled else int(shard[chosen[0]]), settled, squeezed([ids[present], marks[present]]), squeezed(ranges), text)
+                    for column, x in zip(out.values(), made, strict=True):
+                        column.append(x)
+                kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_pydict({k: pa.array(v, kind) for (k, v), kind in zip(out.items(), kinds, strict=True)})
+
+    joined = docs.withColumn("text", packed("text")).join(every, KEY).select(*KEY, "text", "pieces")
+    return joined.mapInArrow(run, "shard int, settled boolean, documents binary, pieces binary, text binary")
 
 
 def earlier_ranges(cut: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``mark``, ``at``, ``end``: the byte ranges to remove."""
 
     def settle(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        settled = table.filter(table.column("piece").is_null()).select([*KEY, "at", "end"])
-        table = table.filter(table.column("piece").is_valid()).combine_chunks()
-        if not table.num_rows:
-            return settled
-        coded = table.column("piece").combine_chunks().dictionary_encode()
-        piece, ids = coded.indices.to_numpy(), table.column("doc_id").to_numpy()
-        owner = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-        np.minimum.at(owner, piece, ids)
-        # A hash that only one piece has leaves nothing to compare.
-        value = np.empty(len(owner), np.int32)
-        value[piece] = table.column("value").to_numpy()
-        several = np.flatnonzero(repeated(value))
-        of, first, end = earlier_strings(coded.dictionary.take(pa.array(several)), owner[several], length)
-        of = several[of]
-        later = table.filter(pa.array(ids > owner[piece])).select([*KEY, "at", "end"])
-        # The first holder of a piece loses the parts that other pieces hold earlier.
-        mine = np.flatnonzero(ids == owner[piece])
-        begin = np.searchsorted(of, np.arange(len(owner) + 1))
-        count = np.diff(begin)[piece[mine]]
-        row = np.repeat(mine, count)
-        part = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + begin[piece[row]]
-        own = table.take(pa.array(row)).select([*KEY, "at"])
-        at = own.column("at").to_numpy()
-        parts = [own.column("doc_id"), own.column("mark"), pa.array(at + first[part], pa.int32()), pa.array(at + end[part], pa.int32())]
-        return pa.concat_tables([settled, later, pa.Table.from_arrays(parts, [*KEY, "at", "end"])])
+        ranges = []
+        for settled in (True, False):
+            rows = table.filter(pc.equal(table.column("settled"), settled)).combine_chunks()
+            if not rows.num_rows:
+                continue
+            ids, marks, doc, at, size, value = collected(rows.column("documents"), rows.column("pieces"), RANGE)
+            ids, marks, at = ids[doc], marks[doc], at.astype(np.int64)
+            if settled:
+                ranges.append((ids, marks, at, at + size))
+                continue
+            text = b"".join(map(zstandard.ZstdDecompressor().decompress, rows.column("text").to_pylist()))
+            ends = pa.array(np.append(0, np.cumsum(size, dtype=np.int64)))
+            coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, ends.buffers()[1], pa.py_buffer(text)]).dictionary_encode()
+            piece = coded.indices.to_numpy()
+            owner = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+            np.minimum.at(owner, piece, ids)
+            # A hash that only one piece has leaves nothing to compare.
+            hashed = np.empty(len(owner), np.uint32)
+            hashed[piece] = value
+            several = np.flatnonzero(repeated(hashed))
+            of, first, end = earlier_strings(coded.dictionary.take(pa.array(several)), owner[several], length)
+            of = several[of]
+            later = ids > owner[piece]
+            ranges.append((ids[later], marks[later], at[later], (at + size)[later]))
+            # The first holder of a piece loses the parts that other pieces hold earlier.
+            mine = np.flatnonzero(~later)
+            begin = np.searchsorted(of, np.arange(len(owner) + 1))
+            count = np.diff(begin)[piece[mine]]
+            row = np.repeat(mine, count)
+            part = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + begin[piece[row]]
+            ranges.append((ids[row], marks[row], at[row] + first[part], at[row] + end[part]))
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
+        return pa.Table.from_arrays([pa.array(np.concatenate(x), t) for x, t in zip(zip(*ranges, strict=True), kinds, strict=True)], [*KEY, "at", "end"])
 
     return cut.groupBy("shard").applyInArrow(settle, "doc_id long, mark int, at int, end int")
 
