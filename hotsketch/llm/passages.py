@@ -277,8 +277,8 @@ def collected(documents: pa.Array, packed_pieces: pa.Array, types: tuple = PIECE
 
 
 def shared_pieces(candidates: DataFrame) -> DataFrame:
-    """``doc_id``, ``mark`` and ``pieces``, packed as ``SHARED``, whose hash occurs in
-    two documents; a document has one row per shard."""
+    """The pieces whose hash occurs in two documents: ``doc_id``, ``mark``, ``at``,
+    ``size`` and ``value``, the hash."""
 
     def settle(table: pa.Table) -> pa.Table:
         kept = []
@@ -302,20 +302,10 @@ def shared_pieces(candidates: DataFrame) -> DataFrame:
         if not kept:
             kept = [tuple(np.zeros(0, np.int64) for _ in range(5))]
         ids, marks, at, size, value = (np.concatenate(x) for x in zip(*kept, strict=True))
-        order = np.lexsort((marks, ids))
-        ids, marks, at, size, value = ids[order], marks[order], at[order], size[order], value[order]
-        begin = np.union1d(groups(ids), groups(marks)).astype(np.int64)
-        body = np.empty(len(ids), SHARED)
-        body["at"], body["size"], body["value"] = at, size, value
-        raw, ends = body.tobytes(), np.append(begin, len(ids)) * SHARED.itemsize
-        lists = pa.array([raw[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.binary())
-        return pa.Table.from_arrays([pa.array(ids[begin], pa.int64()), pa.array(marks[begin], pa.int32()), lists], [*KEY, "pieces"])
+        columns = [pa.array(x, t) for x, t in ((ids, pa.int64()), (marks, pa.int32()), (at, pa.int32()), (size, pa.int16()))]
+        return pa.Table.from_arrays([*columns, pa.array(value.astype(np.uint32).view(np.int32))], [*KEY, "at", "size", "value"])
 
-    return candidates.groupBy("shard").applyInArrow(settle, "doc_id long, mark int, pieces binary")
-
-
-#: A shared piece: first byte, size and hash.
-SHARED = np.dtype([("at", "<i4"), ("size", "<i2"), ("value", "<u4")])
+    return candidates.groupBy("shard").applyInArrow(settle, "doc_id long, mark int, at int, size smallint, value int")
 
 
 def cut_pieces(docs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
@@ -324,16 +314,17 @@ def cut_pieces(docs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
     Where a task sees a piece in several documents, all but the smallest lose it
     at once: those ranges (``at``, ``size``) go out without text, as ``settled``.
     """
-    every = shared.groupBy(*KEY).agg(F.collect_list("pieces").alias("pieces"))
+    every = shared.groupBy(*KEY).agg(F.collect_list(F.struct("at", "size", "value")).alias("pieces"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
                 flat, begin = flat_bytes(unpacked(part.column("text")))
-                found = [b"".join(p) for p in part.column("pieces").to_pylist()]
-                own = np.frombuffer(b"".join(found), SHARED)
-                doc = np.repeat(np.arange(part.num_rows), [len(f) // SHARED.itemsize for f in found])
+                fields = part.column("pieces").flatten().flatten()
+                own = dict(zip(("at", "size", "value"), (f.to_numpy() for f in fields), strict=True))
+                own["value"] = own["value"].view(np.uint32)
+                doc = np.repeat(np.arange(part.num_rows), part.column("pieces").value_lengths().to_numpy())
                 ids, marks = (part.column(c).to_numpy() for c in KEY)
                 start, size = begin[doc] + own["at"], own["size"].astype(np.int64)
                 # Equal hashes of equal length: the same piece.
