@@ -35,10 +35,11 @@ def letters() -> np.ndarray:
 def character_sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Text index and code of every sequence of one to three letters or edges.
     A code holds three characters of 21 bits, the first lowest."""
-    joined = "\n".join(pc.utf8_lower(texts).to_pylist()) + "\n"
+    # Every text begins with an edge of its own; the next text's edge ends it.
+    joined = "\n".join(["", *pc.utf8_lower(texts).to_pylist(), ""])
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     lengths = pc.utf8_length(pc.utf8_lower(texts)).to_numpy(zero_copy_only=False)
-    doc = np.repeat(np.arange(len(texts)), lengths + 1)
+    doc = np.append(np.repeat(np.arange(len(texts)), lengths + 1), len(texts) - 1)
     code = np.where(letters()[points], points, EDGE).astype(np.int64)
     first, second, third = code[:-2], code[1:-1], code[2:]
     pair = first | second << 21

@@ -204,7 +204,7 @@ def first_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) ->
     near-duplicates: each group keeps the document of the smallest id.  Rows that
     repeat it count once; rows without an id all stay."""
     groups = near_duplicates(docs.where("doc_id is not null"), shingle, distance)
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min("mark").alias("mark")).select(F.col("doc_id").alias("first_id"), "mark")
-    body = F.coalesce("text", F.lit(""))
-    kept = docs.join(first, (F.col("doc_id") == F.col("first_id")) & (F.xxhash64(body) == F.col("mark")), "left_semi")
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min("mark").alias("mark"))
+    same = (F.col("d.doc_id") == F.col("f.doc_id")) & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("f.mark"))
+    kept = docs.alias("d").join(first.alias("f"), same, "left_semi")
     return kept.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
