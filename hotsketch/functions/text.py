@@ -22,7 +22,7 @@ def clean_category(raw: Column) -> Column:
     after each ``,``; put a space between a lower-case ASCII letter and a
     following capital.  Nothing is trimmed or collapsed.
     """
-    last = F.substring_index(F.regexp_replace(raw, r"\|+$", ""), "|", -1)
+    last = F.substring_index(F.regexp_replace(raw, r"\|+\z", ""), "|", -1)
     spaced = F.regexp_replace(last, r"([A-Z])(?=[A-Z][a-z])", "$1 ")
     spaced = F.replace(spaced, F.lit("&"), F.lit(" & "))
     spaced = F.replace(spaced, F.lit(","), F.lit(", "))
