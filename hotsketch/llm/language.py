@@ -54,13 +54,18 @@ def sequence_counts(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
+            seen: dict[str, list] = {}
+            for part in slices(batch, "text"):
                 names = part.column("lang").dictionary_encode()
                 owner, code = character_sequences(part.column("text"))
                 owner = names.indices.to_numpy(zero_copy_only=False)[owner]
                 for k, name in enumerate(names.dictionary.to_pylist()):
-                    found, n = np.unique(code[owner == k], return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(found), pa.string()), "code": found, "n": n})
+                    seen.setdefault(name, []).append(np.unique(code[owner == k], return_counts=True))
+            for name, counted in seen.items():
+                codes, counts = (np.concatenate(x) for x in zip(*counted, strict=True))
+                found, place = np.unique(codes, return_inverse=True)
+                n = np.bincount(place, counts, len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(found), pa.string()), "code": found, "n": n})
 
     known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     return known.select(F.col(text).alias("text"), F.col(lang).alias("lang")).mapInArrow(run, "lang string, code long, n long")

@@ -276,9 +276,9 @@ def collected(documents: pa.Array, packed_pieces: pa.Array, types: tuple = PIECE
     return (*(np.concatenate(x) for x in zip(*owners, strict=True)), doc, *(np.concatenate(x) for x in list(zip(*own, strict=True))[1:]))
 
 
-def shared_pieces(candidates: DataFrame) -> DataFrame:
-    """The pieces whose hash occurs in two documents: ``doc_id``, ``mark``, ``at``,
-    ``size`` and ``value``, the hash."""
+def shared_pieces(candidates: DataFrame, length: int) -> DataFrame:
+    """The pieces whose hash occurs in two documents: ``doc_id``, ``mark`` and
+    ``piece``, the hash, first byte and size in one number."""
 
     def settle(table: pa.Table) -> pa.Table:
         kept = []
@@ -302,31 +302,31 @@ def shared_pieces(candidates: DataFrame) -> DataFrame:
         if not kept:
             kept = [tuple(np.zeros(0, np.int64) for _ in range(5))]
         ids, marks, at, size, value = (np.concatenate(x) for x in zip(*kept, strict=True))
-        columns = [pa.array(x, t) for x, t in ((ids, pa.int64()), (marks, pa.int32()), (at, pa.int32()), (size, pa.int16()))]
-        return pa.Table.from_arrays([*columns, pa.array(value.astype(np.uint32).view(np.int32))], [*KEY, "at", "size", "value"])
+        # 24 bits of the hash, 32 of the position and 8 of the size beyond the least one.
+        packed_piece = (value.astype(np.int64) >> 8) << 40 | at.astype(np.int64) << 8 | (size.astype(np.int64) - length)
+        return pa.Table.from_arrays([pa.array(ids, pa.int64()), pa.array(marks, pa.int32()), pa.array(packed_piece)], [*KEY, "piece"])
 
-    return candidates.groupBy("shard").applyInArrow(settle, "doc_id long, mark int, at int, size smallint, value int")
+    return candidates.groupBy("shard").applyInArrow(settle, "doc_id long, mark int, piece long")
 
 
-def cut_pieces(docs: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, shared: DataFrame, length: int, shards: int) -> DataFrame:
     """The text of shared pieces by shard of their hash, many to a row.
 
     Where a task sees a piece in several documents, all but the smallest lose it
     at once: those ranges (``at``, ``size``) go out without text, as ``settled``.
     """
-    every = shared.groupBy(*KEY).agg(F.collect_list(F.struct("at", "size", "value")).alias("pieces"))
+    every = shared.groupBy(*KEY).agg(F.collect_list("piece").alias("pieces"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
                 flat, begin = flat_bytes(unpacked(part.column("text")))
-                fields = part.column("pieces").flatten().flatten()
-                own = dict(zip(("at", "size", "value"), (f.to_numpy() for f in fields), strict=True))
-                own["value"] = own["value"].view(np.uint32)
+                piece = part.column("pieces").flatten().to_numpy()
+                own = {"at": (piece >> 8 & 0xFFFFFFFF).astype(np.int32), "size": (piece & 0xFF) + length, "value": (piece >> 40 & 0xFFFFFF).astype(np.uint32)}
                 doc = np.repeat(np.arange(part.num_rows), part.column("pieces").value_lengths().to_numpy())
                 ids, marks = (part.column(c).to_numpy() for c in KEY)
-                start, size = begin[doc] + own["at"], own["size"].astype(np.int64)
+                start, size = begin[doc] + own["at"], own["size"]
                 # Equal hashes of equal length: the same piece.
                 same = span_hashes(prefix_hashes(flat), start, start + size)
                 order = np.lexsort((ids[doc], same))
@@ -448,6 +448,8 @@ def remove_repeated_passages(
     never take from each other; rows without an id stay whole and take nothing
     from others.
     """
+    if not SEED <= length <= 256:
+        raise ValueError(f"length must be from {SEED} to 256 bytes, not {length}")
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rest = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("rest")] if carry else []
     # Rows that share an id are told apart by a hash of their text.
@@ -455,8 +457,8 @@ def remove_repeated_passages(
     known = docs.where("doc_id is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     compared, sorted_shards = size // COMPARED_BYTES + 1, size // SORTED_BYTES + 1
-    shared = shared_pieces(candidate_hashes(known, length, compared))
-    ranges = earlier_ranges(cut_pieces(known, shared, sorted_shards), length)
+    shared = shared_pieces(candidate_hashes(known, length, compared), length)
+    ranges = earlier_ranges(cut_pieces(known, shared, length, sorted_shards), length)
     ranges = stored(ranges.groupBy(*KEY).agg(F.collect_list(F.struct("at", "end")).alias("ranges")), "passages")
     cut = docs.withColumn("text", packed("text")).join(ranges, KEY, "left").withColumn("cut", cut_out("text", "ranges"))
     removed = F.col("cut.n_bytes") - F.octet_length("cut.kept")

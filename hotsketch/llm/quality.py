@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from hotsketch.llm.texts import flat_bytes, map_texts
+from hotsketch.llm.texts import flat_bytes, map_texts, slices
 from hotsketch.llm.words import find_words, prefix_hashes, span_hashes
 
 #: Shape classes of bytes: lower case, upper case, digit, blank, line break,
@@ -136,7 +136,10 @@ def quality_score(classifier: Classifier | None, text: str = "text") -> Column:
 
 
 def score_texts(texts: pa.Array, classifier: Classifier | None) -> np.ndarray:
-    return classifier.score(features(texts)) if classifier else np.full(len(texts), 0.5)
+    if classifier is None:
+        return np.full(len(texts), 0.5)
+    parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+    return np.concatenate([np.zeros(0), *(classifier.score(features(part.column("text"))) for part in parts)])
 
 
 def score_quality(docs: DataFrame, classifier: Classifier | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
