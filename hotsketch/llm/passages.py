@@ -21,7 +21,7 @@ documents leaves a task once, not once per document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from hotsketch.llm.components import stored
-from hotsketch.llm.texts import flat_bytes, slices
+from hotsketch.llm.texts import flat_bytes, release_memory, slices
 from hotsketch.llm.words import INVERSE, mix, powers, prefix_hashes, repeated, span_hashes
 
 #: Length of the substrings whose smallest hash marks a piece.
@@ -217,6 +217,17 @@ def groups(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
 
 
+def tidy(settle: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``settle``, followed by a release of the memory that it needed."""
+
+    def run(table: pa.Table) -> pa.Table:
+        made = settle(table)
+        release_memory()
+        return made
+
+    return run
+
+
 def candidate_hashes(docs: DataFrame, length: int, shards: int) -> DataFrame:
     """Pieces by shard of their hash, many to a row.
 
@@ -306,7 +317,7 @@ def shared_pieces(candidates: DataFrame, length: int) -> DataFrame:
         packed_piece = (value.astype(np.int64) >> 8) << 40 | at.astype(np.int64) << 8 | (size.astype(np.int64) - length)
         return pa.Table.from_arrays([pa.array(ids, pa.int64()), pa.array(marks, pa.int32()), pa.array(packed_piece)], [*KEY, "piece"])
 
-    return candidates.groupBy("shard").applyInArrow(settle, "doc_id long, mark int, piece long")
+    return candidates.groupBy("shard").applyInArrow(tidy(settle), "doc_id long, mark int, piece long")
 
 
 def cut_pieces(docs: DataFrame, shared: DataFrame, length: int, shards: int) -> DataFrame:
@@ -399,7 +410,7 @@ def earlier_ranges(cut: DataFrame, length: int) -> DataFrame:
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
         return pa.Table.from_arrays([pa.array(np.concatenate(x), t) for x, t in zip(zip(*ranges, strict=True), kinds, strict=True)], [*KEY, "at", "end"])
 
-    return cut.groupBy("shard").applyInArrow(settle, "doc_id long, mark int, at int, end int")
+    return cut.groupBy("shard").applyInArrow(tidy(settle), "doc_id long, mark int, at int, end int")
 
 
 def without(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:

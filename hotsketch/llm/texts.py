@@ -1,12 +1,13 @@
 """Text columns as Arrow batches and as flat byte arrays.
 
 Operators that work on raw text run in ``mapInArrow``.  A batch is cut into
-slices of a few megabytes, so a task's memory follows the slice and the
+slices of half a megabyte, so a task's memory follows the slice and the
 longest single text, not the number of rows in a batch.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.  Python workers outlive their tasks,
+    and what they keep counts towards the executor's limit."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +50,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         end = max(start + 1, int(np.searchsorted(at, at[start] + limit, side="right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+    release_memory()
 
 
 def map_texts(
