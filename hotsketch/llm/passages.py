@@ -38,7 +38,7 @@ from hotsketch.llm.words import INVERSE, mix, powers, prefix_hashes, repeated, s
 #: Length of the substrings whose smallest hash marks a piece.
 SEED = 16
 #: Corpus text behind the hashes, and behind the pieces, that one group compares.
-COMPARED_BYTES, SORTED_BYTES = 32 << 20, 4 << 20
+COMPARED_BYTES, SORTED_BYTES = 16 << 20, 4 << 20
 #: Never part of UTF-8 text: ends a piece.
 END = 0xFF
 KEY = ["doc_id", "mark"]
@@ -239,7 +239,7 @@ def candidate_hashes(docs: DataFrame, length: int, shards: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 ids, marks = (part.column(c).to_numpy() for c in KEY)
                 doc, at, size, value = pieces(*flat_bytes(part.column("text")), length)
                 if not len(doc):
@@ -331,7 +331,7 @@ def cut_pieces(docs: DataFrame, shared: DataFrame, length: int, shards: int) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 flat, begin = flat_bytes(unpacked(part.column("text")))
                 piece = part.column("pieces").flatten().to_numpy()
                 own = {"at": (piece >> 8 & 0xFFFFFFFF).astype(np.int32), "size": (piece & 0xFF) + length, "value": (piece >> 40 & 0xFFFFFF).astype(np.uint32)}

@@ -22,7 +22,7 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     """base**0 ... base**(count - 1), kept between calls up to 16 million."""
     known = _powers.get(int(base))
     if known is None or len(known) < count:
-        known = np.full(1 << max(12, count.bit_length()), base, np.uint64)
+        known = np.full(1 << max(12, (count - 1).bit_length()), base, np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)
         if count <= 1 << 24:
