@@ -137,6 +137,36 @@ def collapse(sketch: Sketch, groups: Sequence[str] = ()) -> Sketch:
     return merge_sketches([sketch], groups)
 
 
+def check_stored_runs(cells: DataFrame, shape: SketchShape) -> DataFrame:
+    """``run_id`` and ``fails`` for every run that stored a sketch: the first check
+    it fails, or null if it can be merged into a sketch of ``shape``.
+
+    A run must state the width, depth and hash on all its rows, keep to the
+    sketch's cells with counts above 0, and count the same number of items in
+    every sketch row, which a write that broke off does not.  A null fails.
+    """
+    def fails(ok: Column) -> Column:
+        return ~F.bool_and(F.coalesce(ok, F.lit(False)))
+
+    in_sketch = F.col("row").between(0, shape.depth - 1) & F.col("col").between(0, shape.width - 1) & (F.col("cnt") > 0)
+    totals = F.array(*[F.coalesce(F.sum(F.when(F.col("row") == r, F.col("cnt"))), F.lit(0)) for r in range(shape.depth)])
+    return cells.groupBy("run_id").agg(
+        F.when(fails(F.col("width") == shape.width), "width")
+        .when(fails(F.col("depth") == shape.depth), "depth")
+        .when(fails(F.col("hash_name") == shape.hash_name), "hash_name")
+        .when(fails(in_sketch), "cells")
+        .when(F.array_min(totals) != F.array_max(totals), "totals")
+        .alias("fails")
+    )
+
+
+def merge_stored_runs(cells: DataFrame, shape: SketchShape, groups: Sequence[str] = ()) -> Sketch:
+    """Add the stored sketches of all runs that pass ``check_stored_runs``."""
+    accepted = check_stored_runs(cells, shape).where(F.col("fails").isNull())
+    merged = cells.join(accepted, "run_id", "left_semi").groupBy(*groups, "row", "col").agg(F.sum("cnt").cast("long").alias("cnt"))
+    return Sketch(merged, shape, tuple(groups))
+
+
 def estimate(sketch: Sketch, keys: DataFrame, key: str) -> DataFrame:
     """``(*groups, key, estimate)`` for every row of ``keys`` (which holds the
     sketch's group columns and ``key``): the smallest counter among the key's

@@ -810,3 +810,18 @@ SAMPLE_PRODUCTS_SQL = _DRAWS + "SELECT event_id, category, product_id, product_n
 PURCHASE_GENERATION_SQL = _DRAWS + (
     "SELECT event_id, event_time, ingest_time, product_id, product_name, category FROM products"
 )
+
+SKETCH_MERGE_TABLES_SQL = """
+WITH per_row AS (
+  SELECT run_id, r, coalesce(sum(cnt) FILTER (WHERE row = r), 0) AS total
+  FROM stored_sketches, range(5) AS rows(r) GROUP BY run_id, r
+), accepted AS (
+  SELECT run_id FROM stored_sketches GROUP BY run_id
+  HAVING bool_and(width = 10 AND depth = 5 AND hash_name = 'murmur3_x86_32'
+                  AND row BETWEEN 0 AND 4 AND col BETWEEN 0 AND 9 AND cnt > 0)
+  INTERSECT
+  SELECT run_id FROM per_row GROUP BY run_id HAVING count(DISTINCT total) = 1
+)
+SELECT row, col, CAST(sum(cnt) AS BIGINT) AS cnt
+FROM stored_sketches WHERE run_id IN (FROM accepted) GROUP BY row, col
+"""

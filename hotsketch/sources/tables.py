@@ -76,3 +76,8 @@ def throughput_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latency_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(LOG_LINE_SCHEMA).parquet(table_path(tables_dir, "latency_lines"))
+
+
+def stored_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-zero counters of the sketches that separate runs have written."""
+    return read_table(spark, tables_dir, "stored_sketches")
