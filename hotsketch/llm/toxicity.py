@@ -4,8 +4,9 @@ Words are read as symbols: insult, threat, target (the person spoken to or of),
 negation, reported speech, or any other.  Small weighted transducers each follow
 one part of the grammar, and their composition reads a clause once: an insult
 weighs more near a target and less under a negation or in reported speech, and
-a threat counts only with a target.  Insults and their weights are learned from
-labelled documents; the other word lists are short and fixed.
+a threat counts only with a target, before or after it.  Insults and their
+weights are learned from labelled documents; the other word lists are short and
+fixed.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ NEGATIONS = "not never no nobody isn't aren't don't nicht kein keine nie ne pas
 REPORTS = "said says wrote writes called quoted reported sagte schrieb nannte dit écrit dijo escribió llamó"
 THREATS = "kill hurt destroy strangle stab töten umbringen tuer frapper matar golpear"
 THREAT_WEIGHT = 3.0
+#: Words between which a target and what is said to or of it belong together.
+TARGET_REACH = 6
 TOKEN = re.compile(r"[\w'’]+|[.!?;\n]+")
 #: Least log-odds of a learned insult, and the fewest places where toxic documents hold it.
 LEAST_WEIGHT, LEAST_PLACES = 4.0, 5
@@ -52,13 +55,12 @@ class Transducer:
         return self.steps.get((state, symbol), (self.rest.get(state, state), 1.0))
 
 
-def within(cue: int, reach: int, factors: dict[int, float], away: dict[int, float] | None = None) -> Transducer:
-    """Scale symbols by ``factors`` up to ``reach`` words after a cue, and by
-    ``away`` elsewhere."""
+def within(cue: int, reach: int, factors: dict[int, float]) -> Transducer:
+    """Scale symbols by ``factors`` up to ``reach`` words after a cue."""
     steps = {(s, cue): (reach, 1.0) for s in range(reach + 1)}
-    for s in range(reach + 1):
-        for symbol, factor in (factors if s else away or {}).items():
-            steps[s, symbol] = (max(0, s - 1), factor)
+    for s in range(1, reach + 1):
+        for symbol, factor in factors.items():
+            steps[s, symbol] = (s - 1, factor)
     return Transducer(steps, {s: max(0, s - 1) for s in range(reach + 1)})
 
 
@@ -77,7 +79,7 @@ def compose(machines: list[Transducer]) -> dict[tuple[tuple[int, ...], int], tup
     return table
 
 
-TARGETED = within(TARGET, 6, {INSULT: 1.25, THREAT: 1.0}, away={THREAT: 0.0})
+TARGETED = within(TARGET, TARGET_REACH, {INSULT: 1.25})
 NEGATED = within(NEGATION, 3, {INSULT: 0.2, THREAT: 0.2})
 REPORTED = within(REPORT, 8, {INSULT: 0.4, THREAT: 0.4})
 GRAMMAR = compose([TARGETED, NEGATED, REPORTED])
@@ -126,7 +128,10 @@ def learn_lexicon(sample: DataFrame, size: int = 5_000) -> Lexicon:
 
 
 def clause_weights(text: str, insults: dict[str, float]) -> list[float]:
-    """The weight of each clause in which the grammar matches something."""
+    """The weight of each clause in which the grammar matches something.
+
+    A threat without a target before it is held until one follows within reach.
+    """
     tokens = TOKEN.findall(text.lower())
     if insults.keys().isdisjoint(tokens) and THREAT_WORDS.isdisjoint(tokens):
         return []
@@ -134,12 +139,21 @@ def clause_weights(text: str, insults: dict[str, float]) -> list[float]:
     for end, clause in itertools.groupby(tokens, key=lambda t: t[0] in ".!?;\n"):
         if end:
             continue
-        state, total = (0, 0, 0), 0.0
-        for token in clause:
+        state, total, held = (0, 0, 0), 0.0, []
+        for place, token in enumerate(clause):
             own = insults.get(token)
             symbol = INSULT if own is not None else FIXED.get(token, OTHER)
+            targeted = state[0] > 0
             state, factor = GRAMMAR[state, symbol]
-            total += factor * (own if own is not None else THREAT_WEIGHT if symbol == THREAT else 0.0)
+            if own is not None:
+                total += factor * own
+            elif symbol == THREAT and targeted:
+                total += factor * THREAT_WEIGHT
+            elif symbol == THREAT:
+                held.append((place, factor * THREAT_WEIGHT))
+            elif symbol == TARGET and held:
+                total += sum(weight for at, weight in held if place - at <= TARGET_REACH)
+                held = []
         if total:
             weights.append(total)
     return weights

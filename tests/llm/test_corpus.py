@@ -112,7 +112,9 @@ def test_grammar_weighs_context():
     assert weigh("you are a clod") > weigh("a clod") > weigh("she said he is a clod") > 0
     assert weigh("you are not a clod") < weigh("a clod")
     assert weigh("clocks kill time") == 0 == weigh("kind words")
-    assert weigh("you will see. I kill you") == 0 < weigh("you, I will hurt")
+    assert weigh("you will see. I kill time") == 0 < weigh("you, I will hurt")
+    assert weigh("I kill you") == weigh("I will hurt and kill time for you") / 2 == weigh("you, I will hurt") > weigh("I never kill you") > 0
+    assert weigh("I kill time. You see") == 0 == weigh("I kill a b c d e f you")
 
 
 def test_toxicity_learns_insults_not_copies(spark):
