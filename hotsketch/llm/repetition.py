@@ -16,7 +16,10 @@ from hotsketch.llm.texts import flat_bytes, map_texts, segment_sums
 from hotsketch.llm.words import STEP, covered_by_repeats, find_words, mix, prefix_hashes, span_hashes
 
 #: Largest share of word characters inside repeated windows, by window length in words.
-WINDOW_LIMITS = {5: 0.40, 6: 0.38, 8: 0.35, 10: 0.30}
+#: The first copy counts as well, so these are twice the usual limits for later copies
+#: alone.  Longer windows have lower limits, all of them at most the 30 % of words in
+#: 8-word windows that any text may repeat; otherwise that rule would decide alone.
+WINDOW_LIMITS = {5: 0.30, 6: 0.28, 8: 0.24, 10: 0.20}
 #: Largest share of word characters in lines that repeat an earlier line.
 LINE_LIMIT = 0.30
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))

@@ -107,6 +107,24 @@ def test_repetition_keeps_prose_and_drops_repeats(spark):
     assert kept == {1: True, 2: False, 3: False}
 
 
+def said_twice(length, phrases):
+    """1,000 different words of equal length, but for ``phrases`` of ``length`` words that return once."""
+    words = [f"word{i:04}" for i in range(1000)]
+    for k in range(phrases):
+        at = k * (length + 1)
+        words[500 + at : 500 + at + length] = words[at : at + length]
+    return " ".join(words)
+
+
+def test_each_window_length_rejects_repeats_of_its_own(spark):
+    repetitive, clean = {5: 34, 6: 24, 8: 16, 10: 11}, {5: 28, 6: 22, 8: 14, 10: 9}
+    rows = [(n, said_twice(n, k)) for n, k in repetitive.items()] + [(-n, said_twice(n, k)) for n, k in clean.items()]
+    found = {r.doc_id: r for r in repetition.repetition(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for n in repetition.WINDOW_LIMITS:
+        over = [m for m, limit in repetition.WINDOW_LIMITS.items() if found[n][f"repeat_share_{m}"] > limit]
+        assert over == [n] and not found[n].base_failed and not found[n].kept and found[-n].kept
+
+
 def plain_spans(text):
     found = [("email", m.start(), m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     found += [("ip", m.start(), m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text) if all(int(p) <= 255 for p in m[0].split("."))]
