@@ -187,15 +187,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, doc_id
     Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits), ``component_id``
     (the smallest id that links of at most ``distance`` bits lead to) and ``mark``,
     a hash of the text that tells apart rows with the same id.  Texts without words share the fingerprint 0.  Repeated rows stay,
-    in one group; rows without an id come back with their group but never name one.
+    in one group; rows without an id link others and come back with their group, but never name one.
     """
     marked = stored(fingerprints(docs, shingle, doc_id, text), "fingerprints")
     nodes = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "fingerprint-groups")
-    links = similar_links(nodes.select("bits"), distance)
-    ends = [nodes.select(F.col("bits").alias(c), F.col("first").alias(f"{c}_id")) for c in ("a", "b")]
-    named = links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
-    joined = connected_components(named.where("a is not null and b is not null"))
-    groups = nodes.join(joined, F.col("first") == F.col("node"), "left").select("bits", F.coalesce("component", "first").alias("component_id"))
+    joined = connected_components(similar_links(nodes.select("bits"), distance))
+    nodes = nodes.join(joined, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("component", "bits").alias("component"))
+    names = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
+    groups = nodes.select("bits", "component").join(names, "component")
     return marked.join(groups, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "mark")
 
 

@@ -1,5 +1,6 @@
 """Operators that compare documents, and the learned ones.  All texts are made up."""
 
+import itertools
 import os
 import random
 
@@ -51,6 +52,20 @@ def test_fingerprint_groups_equal_brute_force(spark, monkeypatch, tile):
     assert sorted(r.doc_id for r in kept if r.doc_id) == sorted(set(group.values())) and len(kept) == len(set(group.values())) + 1
 
 
+def test_rows_without_an_id_link_documents(spark):
+    pick = random.Random(11)
+    chain = [[f"w{pick.randrange(500)}" for _ in range(300)]]
+    for k in range(15):
+        chain.append([*chain[-1]])
+        chain[-1][7 * k] = "new"
+    bits = [simhash.fingerprint(" ".join(words).encode(), 4) for words in chain]
+    near = lambda i, j: (bits[i] ^ bits[j]).bit_count() <= 4
+    a, b, c = next((a, b, c) for a, b, c in itertools.permutations(range(16), 3) if near(a, b) and near(b, c) and not near(a, c))
+    rows = [(5, " ".join(chain[a])), (None, " ".join(chain[b])), (8, " ".join(chain[c])), (None, "alone")]
+    found = simhash.near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (5, 5), (8, 5)]
+
+
 def without_repeats(rows, length):
     first = {}
     texts = [(i, (t or "").encode()) for i, t in rows]
