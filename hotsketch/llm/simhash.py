@@ -185,9 +185,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, doc_id
     """The group of near-duplicates of every document.
 
     Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits), ``component_id``
-    (the smallest id that links of at most ``distance`` bits lead to) and ``mark``,
-    a hash of the text that tells apart rows with the same id.  Texts without words share the fingerprint 0.  Repeated rows stay,
-    in one group; rows without an id link others and come back with their group, but never name one.
+    (the smallest id that links of at most ``distance`` bits lead to), ``mark``,
+    a hash of the text that tells apart rows with the same id, and ``component``,
+    which tells apart groups whose smallest id is the same.  Texts without words
+    share the fingerprint 0.  Repeated rows stay, in one group; rows without an id
+    link others and come back with their group, but never name one.
     """
     marked = stored(fingerprints(docs, shingle, doc_id, text), "fingerprints")
     nodes = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "fingerprint-groups")
@@ -195,15 +197,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, doc_id
     nodes = nodes.join(joined, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("component", "bits").alias("component"))
     names = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = nodes.select("bits", "component").join(names, "component")
-    return marked.join(groups, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "mark")
+    return marked.join(groups, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "mark", "component")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """The rows of ``docs`` (``doc_id``, ``text`` and any others) without
     near-duplicates: each group keeps the document of the smallest id.  Rows that
-    repeat it count once; rows without an id all stay."""
+    repeat it count once; rows with its id but another text belong to the group of
+    that text, and rows without an id all stay."""
     groups = near_duplicates(docs.where("doc_id is not null"), shingle, distance)
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min("mark").alias("mark"))
-    same = (F.col("d.doc_id") == F.col("f.doc_id")) & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("f.mark"))
-    kept = docs.alias("d").join(first.alias("f"), same, "left_semi")
-    return kept.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    first = groups.where("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("mark").alias("mark"))
+    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("mark"), F.struct("*").alias("row"))
+    kept = rows.join(first, ["doc_id", "mark"], "left_semi").dropDuplicates(["doc_id", "mark"])
+    return kept.select("row.*").union(docs.where("doc_id is null"))

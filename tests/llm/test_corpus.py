@@ -66,6 +66,13 @@ def test_rows_without_an_id_link_documents(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (5, 5), (8, 5)]
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    one, other = "one text about rivers and hills", "quite another list of tools"
+    rows = [(7, one), (7, other), (7, one), (8, one), (9, other), (7, None), (7, "")]
+    kept = simhash.first_of_each_group(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.text or "", r.component_id, r.mark) for r in kept) == [(7, "", "x", 3), (7, one, "x", 3), (7, other, "x", 3)]
+
+
 def without_repeats(rows, length):
     first = {}
     texts = [(i, (t or "").encode()) for i, t in rows]
