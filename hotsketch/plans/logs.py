@@ -191,26 +191,50 @@ def latency_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.where(F.col("status").isin("not_a_number", "bad_file_name")).select("file_path", "line_no", "line", "status")
 
 
+#: Share of the lines on each side of a percentile that are sorted to find it.
+NEAR = 0.001
+
+
 def latency_summary(spark: SparkSession, tables_dir: str, q: float = 0.99) -> DataFrame:
-    """Mean and interpolated 99th-percentile latency per nominal input rate.
+    """Mean and interpolated 99th-percentile latency per nominal input rate."""
+    return summarise_latencies(latency_log_scan(spark, tables_dir), q)
+
+
+def summarise_latencies(scan: DataFrame, q: float) -> DataFrame:
+    """Lines, mean and percentile ``q`` of the latencies of each rate.
 
     The percentile is exact (linear interpolation between order statistics).
-    Values are first counted per ``(rate, value)``, map-side, and the
-    percentile is taken over those weighted distinct values, so a rate's
-    state grows with its distinct latencies, not with its lines.
+    Lines are counted per value and per range of values; a running count then
+    goes only through the range that holds the percentile.  Ranges are cut at
+    approximate percentiles, which decide how much is sorted, not the result.
     """
-    scan = latency_log_scan(spark, tables_dir)
-    per_value = scan.groupBy("rate", "delay_ms", "latency_ms").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_value.groupBy("rate", "delay_ms")
-        .agg(
-            F.sum("n").alias("samples"),
-            (F.sum(F.col("latency_ms") * F.col("n")) / F.sum("n")).alias("mean_ms"),
-            F.percentile(F.col("latency_ms"), F.lit(q), F.col("n")).alias("p99_ms"),
-        )
-        .select("rate", "delay_ms", F.col("samples").cast("long"), "mean_ms", "p99_ms")
-        .orderBy("rate")
+    log, value, n = ["rate", "delay_ms"], F.col("latency_ms"), F.col("n")
+    edges = scan.groupBy(*log).agg(F.percentile_approx(value, [max(0.0, q - NEAR), min(1.0, q + NEAR)], 10_000).alias("edges"))
+    per_value = scan.groupBy(*log, "latency_ms").agg(F.count(F.lit(1)).alias("n"))
+    part = F.when(value < F.col("edges")[0], 0).when(value <= F.col("edges")[1], 1).otherwise(2)
+    ranged = per_value.join(F.broadcast(edges), log).select(*log, "latency_ms", "n", part.alias("part"))
+
+    parts = ranged.groupBy(*log, "part").agg(F.sum("n").alias("lines"), F.sum(value * n).alias("total"))
+    whole = Window.partitionBy(*log)
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    samples = F.sum("lines").over(whole)
+    parts = parts.select(
+        *log, "part", "lines", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"),
+        samples.alias("samples"), (F.sum("total").over(whole) / samples).alias("mean_ms"), ((samples - 1) * F.lit(q)).alias("position"),
     )
+    parts = parts.withColumn("low", F.floor("position")).withColumn("high", F.ceil("position"))
+    holding = parts.where("high >= before and low < before + lines").drop("lines")
+
+    running = Window.partitionBy(*log, "part").orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, 0)
+    counted = ranged.join(F.broadcast(holding), [*log, "part"]).withColumn("through", F.col("before") + F.sum("n").over(running))
+
+    def at(rank: str) -> Column:
+        return F.max(F.when((F.col(rank) < F.col("through")) & (F.col(rank) >= F.col("through") - n), value))
+
+    found = counted.groupBy(*log, "samples", "mean_ms", "position", "low", "high").agg(at("low").alias("low_ms"), at("high").alias("high_ms"))
+    between = (F.col("high") - F.col("position")) * F.col("low_ms") + (F.col("position") - F.col("low")) * F.col("high_ms")
+    p99 = F.when(F.col("low_ms") == F.col("high_ms"), F.col("low_ms")).otherwise(between)
+    return found.select("rate", "delay_ms", F.col("samples").cast("long"), "mean_ms", p99.alias("p99_ms")).orderBy("rate")
 
 
 def latency_not_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Log analysis examples and the weight scenarios."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,18 @@ def test_latency_summary_matches_numpy(spark, medium):
         assert got[rate].p99_ms == pytest.approx(np.percentile(vals, 99))
 
 
+@pytest.mark.parametrize("q", [0.0, 0.5, 0.99, 1.0])
+def test_percentile_sorts_only_values_near_it(spark, q):
+    rng = np.random.default_rng(12)
+    # Made-up latencies: nearly all different, nearly all equal, and a single one.
+    logs_of = {10.0: rng.lognormal(3, 2, 5000), 20.0: np.where(rng.random(3000) < 0.98, 5.0, rng.random(3000) * 9), 40.0: np.array([7.5])}
+    rows = [(1000 / delay, delay, float(v)) for delay, values in logs_of.items() for v in values]
+    found = logs.summarise_latencies(spark.createDataFrame(rows, "rate double, delay_ms double, latency_ms double"), q)
+    assert " percentile(" not in found._jdf.queryExecution().toString()
+    got = {r.delay_ms: (r.samples, r.mean_ms, r.p99_ms) for r in found.collect()}
+    assert got == {d: (len(v), pytest.approx(v.mean()), pytest.approx(np.quantile(v, q))) for d, v in logs_of.items()}
+
+
 def _domain(spark):
     cats = ["Printers", "Webcams", "Basic Cases", "USB Cables", "Micro SD"]
     return spark.createDataFrame([(c,) for c in cats], "category string")
