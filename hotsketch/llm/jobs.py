@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotsketch.llm import bpe, folds, language, neighbours, packing, passages, pii, quality, repetition, simhash, toxicity
+from hotsketch.llm import bpe, folds, language, negatives, neighbours, notices, packing, passages, pii, quality, repetition, simhash, toxicity, whitening
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,3 +122,50 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     a digest of what remains."""
     cleaned = passages.remove_repeated_passages(documents(spark, sf_dir), length=50)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Notices whose exact places are counted and compared between copies of a corpus.
+COUNTED_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that every document names.  ``n_base``, ``first_word``, ``last_word``
+    and ``base_labels`` cover the exact places of the commonest notices, ``labels``
+    all notices, misspelled ones too."""
+    found = notices.find_notices(documents(spark, sf_dir))
+    base = F.filter("matches", lambda m: (m["edits"] == 0) & m["words"].isin(*COUNTED_NOTICES))
+    found = found.withColumn("base", base)
+
+    def labels(matches: str):
+        return F.array_join(F.array_sort(F.array_distinct(F.col(f"{matches}.label"))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"), F.array_max("base.first_word").alias("last_word"),
+        labels("base").alias("base_labels"), labels("matches").alias("labels"), "score",
+    )
+
+
+def whole_numbers(spark: SparkSession, sf_dir: str, scale: int, shift: int = 0) -> DataFrame:
+    """The embeddings with ``vector``, each component times ``scale``, rounded down
+    and shifted.  Vectors that are null or hold a null, a component that isn't a
+    number or one too large for a long are left out."""
+    table = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    components = F.col("embedding").cast("array<double>")
+    # Comparisons with null or NaN don't hold here, as NaN counts as largest.
+    fit = F.forall(components, lambda c: F.coalesce(F.abs(c) * scale < 2.0**62, F.lit(False)))
+    vectors = table.where(fit).withColumn("vector", F.transform(components, lambda c: F.floor(c * scale).cast("long") + shift))
+    return vectors.drop("embedding")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest principal axes, scaled to unit variance."""
+    return whitening.whiten(whole_numbers(spark, sf_dir, 1024, 100_000), count=8)
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.  Every seventh label is moved on
+    by one, so that labels don't follow from the vectors alone."""
+    vectors = whole_numbers(spark, sf_dir, 256)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
