@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotsketch.functions.hashing import shard_of
@@ -18,7 +18,7 @@ from hotsketch.functions.timefn import seconds_between, utc_day, utc_hour_start
 from hotsketch.operators.tables import upsert_by_key
 from hotsketch.session import work_dir
 from hotsketch.sources import catalog as catalog_source
-from hotsketch.sources.tables import catalog, purchases, table_path
+from hotsketch.sources.tables import PURCHASE_DDL, catalog, purchases, table_path
 
 
 def catalog_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,26 +135,33 @@ def _catalog_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog(spark, tables_dir).select("product_id").where(F.col("product_id").isNotNull()).distinct()
 
 
-def events_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchase rows that cannot be counted or joined, each with its reason."""
-    checked = validation_reason(purchases(spark, tables_dir), _catalog_ids(spark, tables_dir))
-    return checked.where(F.col("reason").isNotNull()).select(
-        "event_id", "ingest_time", "product_id", "category", "reason"
+REASONS = ("null_product", "unknown_product", "no_category")
+
+
+def validate_and_write(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
+    """Write passing rows to ``out_dir/table=clean`` and failing rows with their
+    reason to ``out_dir/table=quarantine``, in one pass over the purchases.
+
+    Returns the number of rows for each reason and for ``passed``, and keeps them in
+    ``out_dir/counts``."""
+    counts = Observation("validation")
+    reason = F.coalesce("reason", F.lit("passed"))
+    checked = validation_reason(purchases(spark, tables_dir), _catalog_ids(spark, tables_dir)).observe(
+        counts, *[F.count(F.when(reason == r, 1)).alias(r) for r in ("passed", *REASONS)]
     )
+    table = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked.withColumn("table", table).write.partitionBy("table").parquet(f"{out_dir}/rows")
+    spark.createDataFrame(list(counts.get.items()), "reason string, rows long").coalesce(1).write.json(f"{out_dir}/counts")
+    return counts.get
 
 
-def validate_and_write(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write passing rows to ``out_dir/clean`` and failing rows with their
-    reason to ``out_dir/quarantine``; returns rows per reason (``passed`` for
-    good rows), read back from what was written."""
-    checked = validation_reason(purchases(spark, tables_dir), _catalog_ids(spark, tables_dir))
-    checked = checked.checkpoint()
-    clean_path, bad_path = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad_path)
-    good = spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("passed").alias("reason"), "rows")
-    bad = spark.read.parquet(bad_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    return good.unionByName(bad)
+def events_validate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Purchase rows that cannot be counted or joined, each with its reason, as the
+    quarantine table holds them; the other rows go to the clean table."""
+    out = out_dir or work_dir(spark, "validated")
+    validate_and_write(spark, tables_dir, out)
+    written = spark.read.schema(PURCHASE_DDL + ", reason string, table string").parquet(f"{out}/rows")
+    return written.where(F.col("table") == "quarantine").select("event_id", "ingest_time", "product_id", "category", "reason")
 
 
 PURCHASE_COLUMNS = ["event_id", "event_time", "ingest_time", "product_id", "product_name", "category"]
@@ -172,11 +179,6 @@ def first_deliveries(ev: DataFrame) -> DataFrame:
     return first.select("event_id", *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*PURCHASE_COLUMNS)
 
 
-def events_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchases with repeated deliveries removed, keeping the first delivery."""
-    return first_deliveries(purchases(spark, tables_dir))
-
-
 def merge_deliveries(spark: SparkSession, new_rows: DataFrame, table: str, buckets: int = 16) -> DataFrame:
     """Merge purchase rows into the deduplicated table at ``table``, keyed by
     ``event_id``: an event already stored keeps its earliest delivery."""
@@ -185,6 +187,13 @@ def merge_deliveries(spark: SparkSession, new_rows: DataFrame, table: str, bucke
     )
 
 
+def events_dedup(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Purchases with repeated deliveries removed, keeping the first delivery: the
+    table keyed by ``event_id`` after all rows are merged in."""
+    target = table or os.path.join(work_dir(spark, "deliveries"), "purchases")
+    return merge_deliveries(spark, purchases(spark, tables_dir), target).select(*PURCHASE_COLUMNS)
+
+
 def late_event_report(spark: SparkSession, tables_dir: str, late_after_s: float = 60.0) -> DataFrame:
     """Per UTC hour of event time: rows, rows later than ``late_after_s``,
     the largest delay and rows that arrived before they happened."""

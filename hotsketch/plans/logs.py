@@ -13,10 +13,13 @@ failing the job.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotsketch.functions.text import parse_decimal, strip_ws
+from hotsketch.session import work_dir
 from hotsketch.sources.tables import latency_lines, throughput_lines
 
 HEADER = "Core_ID,Events,EPS,time"
@@ -87,21 +90,27 @@ def _typed(scan: DataFrame) -> DataFrame:
     return typed.withColumn("_ok", ok)
 
 
-def metrics_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def typed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Throughput lines typed as samples or finish lines; unparsable lines are left out."""
     return _typed(metrics_log_scan(spark, tables_dir)).where("_ok").drop("_ok")
 
 
+def metrics_split(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed throughput lines; those that don't parse go to the ``quarantine`` table."""
+    metrics_split_quarantine(spark, tables_dir).write.parquet(quarantine or os.path.join(work_dir(spark, "metrics_split"), "quarantine"))
+    return typed_metrics(spark, tables_dir)
+
+
 def metrics_split_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Throughput lines of the right shape whose fields do not parse."""
     scan = metrics_log_scan(spark, tables_dir)
     bad = _typed(scan).where(~F.col("_ok")).select("file_path", "line_no")
-    return scan.join(bad, ["file_path", "line_no"])
+    return scan.join(bad, ["file_path", "line_no"], "left_semi")
 
 
 def runtime_by_parallelism(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean run time in seconds per parallelism level, from finish lines."""
-    fin = metrics_split(spark, tables_dir).where(F.col("kind") == "finish")
+    fin = typed_metrics(spark, tables_dir).where(F.col("kind") == "finish")
     return fin.groupBy("cores").agg(
         F.count(F.lit(1)).alias("finish_lines"), (F.avg("duration_ms") / 1000.0).alias("avg_runtime_s")
     )
@@ -119,13 +128,13 @@ def _capacity(samples: DataFrame) -> DataFrame:
 
 def window_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parallelism level: mean, peak and spread of events per 10 s window."""
-    samples = metrics_split(spark, tables_dir).where(F.col("kind") == "sample")
+    samples = typed_metrics(spark, tables_dir).where(F.col("kind") == "sample")
     return _capacity(samples)
 
 
 def parallelism_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run time and 10-second capacity figures per parallelism level."""
-    typed = metrics_split(spark, tables_dir)
+    typed = typed_metrics(spark, tables_dir)
     runtime = typed.where(F.col("kind") == "finish").groupBy("cores").agg(
         F.count(F.lit(1)).alias("finish_lines"), (F.avg("duration_ms") / 1000.0).alias("avg_runtime_s")
     )
@@ -154,7 +163,7 @@ def parallel_speedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def throughput_series(spark: SparkSession, tables_dir: str, cores: int = 17) -> DataFrame:
     """Event rate against elapsed seconds for the runs of one parallelism level."""
-    typed = metrics_split(spark, tables_dir)
+    typed = typed_metrics(spark, tables_dir)
     return (
         typed.where((F.col("kind") == "sample") & (F.col("cores") == cores))
         .select("file_path", "line_no", "core_id", (F.col("time_ms") / 1000.0).alias("time_s"), "eps")
@@ -195,8 +204,10 @@ def latency_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 NEAR = 0.001
 
 
-def latency_summary(spark: SparkSession, tables_dir: str, q: float = 0.99) -> DataFrame:
-    """Mean and interpolated 99th-percentile latency per nominal input rate."""
+def latency_summary(spark: SparkSession, tables_dir: str, q: float = 0.99, not_numbers: str | None = None) -> DataFrame:
+    """Mean and interpolated 99th-percentile latency per nominal input rate.  How many
+    lines of each file aren't numbers is written to the ``not_numbers`` table."""
+    latency_not_numbers(spark, tables_dir).write.parquet(not_numbers or os.path.join(work_dir(spark, "latency"), "not_numbers"))
     return summarise_latencies(latency_log_scan(spark, tables_dir), q)
 
 

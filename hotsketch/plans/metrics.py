@@ -2,10 +2,7 @@
 
 Each shard counts its rows in processing-time order; at every N-th row it
 reports events per second since the previous mark, and at the end a finish
-line with its run time.  Row numbers within a shard come from a distributed
-prefix count: rows are numbered within one-minute slices of the shard and
-the row counts of earlier slices (a small table) are added, so no shard is
-sorted in a single task.
+line with its run time.
 """
 
 from __future__ import annotations
@@ -16,58 +13,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotsketch.functions.hashing import shard_of
-from hotsketch.functions.timefn import epoch_ms
-from hotsketch.operators.tables import upsert_by_key
+from hotsketch.operators.marks import nth_rows, throughput, worker_totals
+from hotsketch.operators.tables import read_written, upsert_by_key
 from hotsketch.plans.hot_keys import heavy_hitters, window_lists
 from hotsketch.session import work_dir
-from hotsketch.sources.tables import purchases
+from hotsketch.sources.tables import purchases, worker_events
 
-ORDER = ("ingest_time", "event_id", "event_time")
 HEADER = "Core_ID,Events,EPS,time"
 
 
-def numbered_rows(rows: DataFrame, part: str, order: tuple[str, ...], slice_s: int = 60) -> DataFrame:
-    """``rows`` with ``n``, the 1-based position of each row in its ``part``
-    by ``order`` (the first order column must be a timestamp)."""
-    slice_us = slice_s * 1_000_000
-    sliced = rows.withColumn("_slice", F.floor(F.unix_micros(F.col(order[0])) / F.lit(slice_us)))
-    counts = sliced.groupBy(part, "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(part).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(part, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(part, "_slice").orderBy(*order)
-    return (
-        sliced.join(offsets, [part, "_slice"])
-        .withColumn("n", F.col("_off") + F.row_number().over(within))
-        .drop("_slice", "_off")
-    )
-
-
-def _marks(spark: SparkSession, tables_dir: str, shards: int, every: int) -> tuple[DataFrame, DataFrame]:
-    ev = purchases(spark, tables_dir).select(*ORDER, shard_of(F.col("event_id"), shards).alias("shard"))
-    numbered = numbered_rows(ev, "shard", ORDER)
-    span = ev.groupBy("shard").agg(
-        F.min(F.struct(*ORDER)).alias("_first"), F.max(F.struct(*ORDER)).alias("_last"), F.count(F.lit(1)).alias("rows")
-    ).select(
-        "shard", "rows",
-        epoch_ms(F.col("_first.ingest_time")).alias("first_ms"),
-        epoch_ms(F.col("_last.ingest_time")).alias("last_ms"),
-    )
-    hits = numbered.where(F.col("n") % every == 0).select("shard", "n", epoch_ms(F.col("ingest_time")).alias("ms"))
-    return hits, span
+def _shard_rows(spark: SparkSession, tables_dir: str, shards: int) -> DataFrame:
+    return purchases(spark, tables_dir).select("ingest_time", shard_of(F.col("event_id"), shards).alias("shard"))
 
 
 def throughput_samples(spark: SparkSession, tables_dir: str, shards: int = 10, every: int = 100_000) -> DataFrame:
     """Events per second of each shard at every ``every``-th row (the mark
     starts at the shard's first row and moves at every such row)."""
-    hits, span = _marks(spark, tables_dir, shards, every)
-    prev = F.lag("ms").over(Window.partitionBy("shard").orderBy("n"))
-    with_prev = hits.join(span, "shard").withColumn("mark", F.coalesce(prev, F.col("first_ms")))
-    elapsed = F.col("ms") - F.col("mark")
-    return with_prev.where(elapsed > 0).select(
-        "shard", F.col("n").alias("events"),
-        (F.lit(float(every) * 1000.0) / elapsed).alias("eps"),
-        (F.col("ms") - F.col("first_ms")).alias("time_ms"),
-    )
+    rows = _shard_rows(spark, tables_dir, shards)
+    totals = worker_totals(rows, ["shard"], "ingest_time")
+    return throughput(nth_rows(rows, ["shard"], "ingest_time", every), totals, ["shard"], every)
 
 
 def metrics_log_lines(spark: SparkSession, tables_dir: str, cores: int = 10, every: int = 100_000) -> DataFrame:
@@ -77,14 +41,64 @@ def metrics_log_lines(spark: SparkSession, tables_dir: str, cores: int = 10, eve
         F.col("shard").alias("core_id"), F.lit("sample").alias("kind"),
         F.format_string("%d,%d,%.2f,%d", "shard", "events", "eps", "time_ms").alias("line"),
     )
-    _, span = _marks(spark, tables_dir, cores, every)
-    finish = span.select(
+    finish = worker_totals(_shard_rows(spark, tables_dir, cores), ["shard"], "ingest_time").select(
         F.col("shard").alias("core_id"), F.lit("finish").alias("kind"),
         F.format_string("%d,FINISH,%dms", "shard", F.col("last_ms") - F.col("first_ms")).alias("line"),
     )
     return samples.unionByName(finish).select(F.lit(cores).alias("cores"), "core_id", "kind", "line")
 
 
+def run_lines(events: DataFrame, every: int) -> DataFrame:
+    """The lines that each measured run writes, with their place ``at`` in the run.
+
+    ``events`` holds ``run_id``, ``cores``, ``core_id`` and ``processed_at``.  After
+    the header come samples and finish lines by time and worker.  ``started`` is when
+    the run's first row was handled."""
+    run, worker = ["cores", "run_id"], ["cores", "run_id", "core_id"]
+    totals = worker_totals(events, worker, "processed_at")
+    samples = throughput(nth_rows(events, worker, "processed_at", every), totals, worker, every).join(totals, worker)
+    written = samples.select(
+        *run, (F.col("first_ms") + F.col("time_ms")).alias("ms"), "core_id", F.lit(0).alias("kind"),
+        F.format_string("%d,%d,%.2f,%d", "core_id", "events", "eps", "time_ms").alias("line"),
+    ).unionByName(totals.select(
+        *run, F.col("last_ms").alias("ms"), "core_id", F.lit(1).alias("kind"),
+        F.format_string("%d,FINISH,%dms", "core_id", F.col("last_ms") - F.col("first_ms")).alias("line"),
+    ))
+    place = F.row_number().over(Window.partitionBy(*run).orderBy("ms", "core_id", "kind"))
+    headers = totals.select(*run).distinct().select(*run, F.lit(0).alias("at"), F.lit(HEADER).alias("line"))
+    started = events.groupBy(*run).agg(F.min("processed_at").alias("started"))
+    return written.select(*run, place.alias("at"), "line").unionByName(headers).join(started, run)
+
+
+LOG_DDL = "line_no long, line string, cores long, run_id long"
+
+
+def append_runs(spark: SparkSession, events: DataFrame, log: str, every: int = 100_000) -> DataFrame:
+    """Append the runs that the log at ``log`` doesn't hold yet, and return the log.
+
+    There is one log for each number of cores.  New runs follow in order of their
+    start, and their line numbers continue from the last line there; earlier lines
+    are never written again.  A call that failed half-way can simply be repeated."""
+    stored = read_written(spark, log, LOG_DDL)
+    ends = stored.groupBy("cores").agg((F.max("line_no") + 1).alias("_end"))
+    fresh = events.join(stored.select("cores", "run_id").distinct(), ["cores", "run_id"], "left_anti")
+    lines = run_lines(fresh, every)
+    lengths = lines.groupBy("cores", "run_id", "started").agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("cores").orderBy("started", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce("_end", F.lit(0)) + F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+    offsets = lengths.join(ends, "cores", "left").select("cores", "run_id", offset.alias("_offset"))
+    numbered = lines.join(offsets, ["cores", "run_id"]).select((F.col("_offset") + F.col("at")).alias("line_no"), "line", "cores", "run_id")
+    # Lines are few: one file for each run.
+    numbered.repartition("cores", "run_id").write.mode("append").partitionBy("cores", "run_id").parquet(log)
+    return read_written(spark, log, LOG_DDL)
+
+
+def metrics_log_runs(spark: SparkSession, tables_dir: str, every: int = 100_000, log: str | None = None) -> DataFrame:
+    """The logs of all measured runs, one for each number of cores."""
+    target = log or os.path.join(work_dir(spark, "run_logs"), "log")
+    return append_runs(spark, worker_events(spark, tables_dir), target, every).select("cores", "line_no", "run_id", "line")
+
+
 def append_metrics_logs(lines: DataFrame, out_dir: str) -> None:
     """Append a run's lines under ``out_dir/cores=<n>/`` as text, with the
     header line once per run and parallelism level; earlier runs stay."""
@@ -93,11 +107,11 @@ def append_metrics_logs(lines: DataFrame, out_dir: str) -> None:
     header.unionByName(body).write.mode("append").partitionBy("cores").text(out_dir)
 
 
-def metrics_log_sink(spark: SparkSession, tables_dir: str, cores: int = 10, every: int = 100_000) -> DataFrame:
-    """Derive the collector's lines from the purchases and append them as log
-    files; returns the lines of this run."""
+def metrics_log_sink(spark: SparkSession, tables_dir: str, cores: int = 10, every: int = 100_000, logs: str | None = None) -> DataFrame:
+    """Derive the collector's lines from the purchases and append them to the log
+    files under ``logs``, after those of earlier runs; returns the lines of this run."""
     lines = metrics_log_lines(spark, tables_dir, cores, every)
-    append_metrics_logs(lines, os.path.join(work_dir(spark, "metrics_logs"), "logs"))
+    append_metrics_logs(lines, logs or os.path.join(work_dir(spark, "metrics_logs"), "logs"))
     return lines
 
 

@@ -13,11 +13,14 @@ into ``bins`` equal bins and each bin lists the few categories overlapping it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotsketch.functions.hashing import md5_uniform
 from hotsketch.functions.text import clean_category
+from hotsketch.session import work_dir
 from hotsketch.sources import catalog as catalog_source
 from hotsketch.sources.tables import purchases, table_path, weight_sets
 
@@ -190,7 +193,7 @@ def sample_mix_check(spark: SparkSession, tables_dir: str, set_name: str = "defa
     )
 
 
-def purchase_generation(
+def draw_purchases(
     spark: SparkSession,
     tables_dir: str,
     set_name: str = "default",
@@ -226,12 +229,11 @@ def write_for_replay(generated: DataFrame, out_path: str, files: int = 8) -> str
     return out_path
 
 
-def generate_and_write(
-    spark: SparkSession, tables_dir: str, out_path: str, set_name: str = "default", seed: int = 0,
-    max_events: int | None = None,
+def purchase_generation(
+    spark: SparkSession, tables_dir: str, set_name: str = "default", seed: int = 0, max_events: int | None = None, out: str | None = None
 ) -> DataFrame:
-    """Validate the set, generate purchases and write them for replay.  An
-    invalid set raises before anything is written."""
-    df = purchase_generation(spark, tables_dir, set_name, seed, max_events)
-    write_for_replay(df, out_path)
-    return spark.read.parquet(out_path)
+    """Stand-in purchases (see ``draw_purchases``) as files in order of time, from
+    which a stream can replay them.  An invalid set raises before anything is written."""
+    drawn = draw_purchases(spark, tables_dir, set_name, seed, max_events)
+    target = write_for_replay(drawn, out or os.path.join(work_dir(spark, "generated"), "purchases"))
+    return spark.read.schema(drawn.schema).parquet(target)

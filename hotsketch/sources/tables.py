@@ -38,6 +38,16 @@ WEIGHT_SCHEMA = T.StructType(
     ]
 )
 
+WORKER_EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("cores", T.LongType()),
+        T.StructField("core_id", T.LongType()),
+        T.StructField("processed_at", T.TimestampType()),
+        T.StructField("product_id", T.StringType()),
+    ]
+)
+
 LOG_LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
@@ -81,3 +91,8 @@ def latency_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-zero counters of the sketches that separate runs have written."""
     return read_table(spark, tables_dir, "stored_sketches")
+
+
+def worker_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each purchase that a worker handled in a measured run."""
+    return spark.read.schema(WORKER_EVENT_SCHEMA).parquet(table_path(tables_dir, "worker_events"))
