@@ -38,7 +38,9 @@ from hotsketch.llm.words import INVERSE, mix, powers, prefix_hashes, repeated, s
 #: Length of the substrings whose smallest hash marks a piece.
 SEED = 16
 #: Corpus text behind the hashes, and behind the pieces, that one group compares.
-COMPARED_BYTES, SORTED_BYTES = 16 << 20, 4 << 20
+COMPARED_BYTES, SORTED_BYTES = 16 << 20, 2 << 20
+#: Longest strings that can be told apart: hashes carry the position modulo 128.
+LONGEST = 127 + SEED - 1
 #: Never part of UTF-8 text: ends a piece.
 END = 0xFF
 KEY = ["doc_id", "mark"]
@@ -459,8 +461,8 @@ def remove_repeated_passages(
     never take from each other; rows without an id stay whole and take nothing
     from others.
     """
-    if not SEED <= length <= 256:
-        raise ValueError(f"length must be from {SEED} to 256 bytes, not {length}")
+    if not SEED <= length <= LONGEST:
+        raise ValueError(f"length must be from {SEED} to {LONGEST} bytes, not {length}")
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rest = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("rest")] if carry else []
     # Rows that share an id are told apart by a hash of their text.

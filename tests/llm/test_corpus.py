@@ -106,6 +106,16 @@ def test_removed_passages_equal_brute_force(spark, monkeypatch, shard_bytes, alp
     assert passages.remove_repeated_passages(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", [passages.SEED, passages.LONGEST])
+def test_other_lengths_on_repetitive_text(spark, length):
+    pick = random.Random(9)
+    rows = [(i, pick.choice(["ab", "a", "abc"]) * pick.randint(20, 300) + "x" * pick.randint(0, 200)) for i in range(40)]
+    found = passages.remove_repeated_passages(documents(spark, rows), length=length).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(without_repeats(rows, length))
+    with pytest.raises(ValueError, match="length must be"):
+        passages.remove_repeated_passages(documents(spark, rows), length=passages.LONGEST + 1)
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     x = np.random.default_rng(8).normal(size=(1500, 16))
     x[100:140] = x[100]
