@@ -825,3 +825,21 @@ WITH per_row AS (
 SELECT row, col, CAST(sum(cnt) AS BIGINT) AS cnt
 FROM stored_sketches WHERE run_id IN (FROM accepted) GROUP BY row, col
 """
+
+# A price is named if only digits with an optional decimal part remain of its text.
+DAILY_CATEGORY_REPORT_SQL = f"""
+WITH named AS (
+  SELECT product_id, regexp_replace(discounted_price, '[₹,\\s]', '', 'g') AS digits FROM product_catalog
+), prices AS (
+  SELECT product_id, min(CAST(digits AS DOUBLE)) AS price FROM named
+  WHERE regexp_full_match(digits, '[0-9]+([.][0-9]+)?')
+  GROUP BY product_id HAVING count(DISTINCT CAST(digits AS DOUBLE)) = 1
+), once AS (
+  SELECT * FROM purchase_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_time) = 1
+), report AS (
+  SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, {CLEAN_CATEGORY_EXPR.format(col='category')} AS category,
+         count(*) AS purchases, count(price) AS priced, sum(price) AS revenue
+  FROM once LEFT JOIN prices USING (product_id) GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY day ORDER BY purchases DESC, category DESC NULLS LAST) AS rank FROM report
+"""

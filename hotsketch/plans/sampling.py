@@ -27,13 +27,15 @@ from hotsketch.sources.tables import purchases, table_path, weight_sets
 TOLERANCE = 1e-9
 # Domains above this many categories are joined by shuffle, not broadcast.
 BROADCAST_LIMIT = 200_000
+# Equal parts of [0, 1) by which draws meet the ranges of categories.
+BINS = 4096
 
 
 class WeightSetError(ValueError):
     """A weight set that cannot be used, with the reason."""
 
 
-def _domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     cat = catalog_source.cleaned_catalog(
         catalog_source.catalog_scan(spark, table_path(tables_dir, "product_catalog"))
     )
@@ -66,7 +68,7 @@ def check_sets(sets: DataFrame, domain: DataFrame) -> DataFrame:
 
 def weight_sets_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored weight set checked against the catalog's categories."""
-    return check_sets(weight_sets(spark, tables_dir), _domain(spark, tables_dir))
+    return check_sets(weight_sets(spark, tables_dir), catalog_domain(spark, tables_dir))
 
 
 def resolve_weights(sets: DataFrame, domain: DataFrame, set_name: str) -> DataFrame:
@@ -90,7 +92,7 @@ def resolve_weights(sets: DataFrame, domain: DataFrame, set_name: str) -> DataFr
 
 def weights_resolve(spark: SparkSession, tables_dir: str, set_name: str = "default") -> DataFrame:
     """A named weight set resolved against the catalog's categories."""
-    return resolve_weights(weight_sets(spark, tables_dir), _domain(spark, tables_dir), set_name)
+    return resolve_weights(weight_sets(spark, tables_dir), catalog_domain(spark, tables_dir), set_name)
 
 
 def category_bins(weights: DataFrame, bins: int) -> DataFrame:
@@ -112,16 +114,20 @@ def category_bins(weights: DataFrame, bins: int) -> DataFrame:
     )
 
 
-def draw_categories(ids: DataFrame, weights: DataFrame, seed: int, bins: int = 4096) -> DataFrame:
-    """``(event_id, category)``: one weighted category draw per distinct id."""
+def drawn_from(events: DataFrame, ranges: DataFrame, seed: int, bins: int = BINS) -> DataFrame:
+    """``events`` with the columns of each range that holds their draw.  A draw
+    follows from the seed and ``event_id`` alone."""
     u = md5_uniform(f"category:{seed}:", F.col("event_id")) / F.lit(float(1 << 32))
-    draws = ids.select("event_id").distinct().select("event_id", u.alias("u"))
-    draws = draws.withColumn("bin", F.floor(F.col("u") * bins).cast("int"))
+    draws = events.withColumn("u", u).withColumn("bin", F.floor(F.col("u") * bins).cast("int"))
+    return draws.join(ranges, "bin").where((F.col("u") >= F.col("lo")) & (F.col("u") < F.col("hi"))).drop("bin", "u", "lo", "hi")
+
+
+def draw_categories(ids: DataFrame, weights: DataFrame, seed: int, bins: int = BINS) -> DataFrame:
+    """``(event_id, category)``: one weighted category draw per distinct id."""
     table = category_bins(weights, bins)
     if weights.count() <= BROADCAST_LIMIT:
         table = F.broadcast(table)
-    hit = draws.join(table, "bin").where((F.col("u") >= F.col("lo")) & (F.col("u") < F.col("hi")))
-    return hit.select("event_id", "category")
+    return drawn_from(ids.select("event_id").distinct(), table, seed, bins).select("event_id", "category")
 
 
 def sample_categories(

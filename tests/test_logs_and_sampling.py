@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hotsketch.plans import logs, sampling
+from hotsketch.functions.timefn import utc_day
+from hotsketch.operators.sketch import SketchShape, key_buckets
+from hotsketch.plans import catalog, logs, reports, sampling
 from hotsketch.plans.logs import _capacity, _classified_latency_lines, _classified_metric_lines, _typed
+from hotsketch.sources.tables import purchases
 
 # Made-up throughput log lines for the test, with a repeated header and a bad line.
 METRIC_LINES = [
@@ -141,3 +144,28 @@ def test_products_follow_catalog_rows(spark):
     n, p = 30000, 2 / 3
     assert abs(got["P1"] - n * p) <= 4 * (n * p * (1 - p)) ** 0.5 + 1
     assert "P3" not in got
+
+
+def test_scenarios_list_what_weighs_most(spark, medium, tmp_path):
+    rejected = str(tmp_path / "rejected")
+    found = reports.weight_scenarios(spark, medium, rejected=rejected).toPandas()
+    checked = sampling.weight_sets_check(spark, medium).toPandas()
+    assert set(found.set_name) == {*checked.set_name[checked.valid], "uniform"}
+    assert dict(spark.read.parquet(rejected).collect()) == dict(checked.loc[~checked.valid, ["set_name", "reason"]].to_numpy())
+    assert (found.weight > 0).all()
+    shape = SketchShape(10, 5)
+    events = catalog.first_deliveries(purchases(spark, medium))
+    per_day = dict(events.groupBy(utc_day(F.col("event_time"))).count().collect())
+    for name, of_set in found.groupby("set_name"):
+        weights = sampling.weights_resolve(spark, medium, name)
+        cells = key_buckets(weights.select(F.col("category").alias("key")), "key", shape).join(weights.withColumnRenamed("category", "key"), "key").toPandas()
+        total = cells.groupby(["row", "col"]).weight.sum()
+        least = cells.assign(total=[total[r, c] for r, c in zip(cells.row, cells.col)]).groupby("key").total.min()
+        heavy = {r.category for r in weights.where("weight > 0.5").collect()}
+        for day, listed in of_set.groupby("day"):
+            n, m = per_day[day], listed.key.map(least)
+            assert (abs(listed.estimate - n * m) <= 6 * np.sqrt(n * m * (1 - m).clip(lower=0)) + 6).all()
+            ordered = listed.sort_values("rank")
+            pairs = list(zip(ordered.estimate, ordered.key))
+            assert pairs == sorted(pairs, reverse=True) and list(ordered["rank"]) == [*range(1, len(pairs) + 1)]
+            assert n < 100 or heavy <= set(listed.key)
