@@ -70,6 +70,8 @@ def run_lines(events: DataFrame, every: int) -> DataFrame:
     return written.select(*run, place.alias("at"), "line").unionByName(headers).join(started, run)
 
 
+#: Logged runs up to this many are sent to every task.
+BROADCAST_RUNS = 1_000_000
 LOG_DDL = "line_no long, line string, cores long, run_id long"
 
 
@@ -81,7 +83,11 @@ def append_runs(spark: SparkSession, events: DataFrame, log: str, every: int = 1
     are never written again.  A call that failed half-way can simply be repeated."""
     stored = read_written(spark, log, LOG_DDL)
     ends = stored.groupBy("cores").agg((F.max("line_no") + 1).alias("_end"))
-    fresh = events.join(stored.select("cores", "run_id").distinct(), ["cores", "run_id"], "left_anti")
+    logged = stored.select("cores", "run_id").distinct()
+    # A shuffle by run would put a long run into one task, so the list of runs travels.
+    if logged.count() <= BROADCAST_RUNS:
+        logged = F.broadcast(logged)
+    fresh = events.join(logged, ["cores", "run_id"], "left_anti")
     lines = run_lines(fresh, every)
     lengths = lines.groupBy("cores", "run_id", "started").agg(F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("cores").orderBy("started", "run_id").rowsBetween(Window.unboundedPreceding, -1)

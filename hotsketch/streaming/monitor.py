@@ -22,7 +22,7 @@ from hotsketch.operators.marks import nth_rows, throughput, worker_totals
 from hotsketch.operators.tables import read_written
 from hotsketch.session import work_dir
 from hotsketch.sources.tables import purchases, worker_events
-from hotsketch.streaming.replay import replay_stream, stage_replay
+from hotsketch.streaming.replay import replay_batches, stage_replay
 
 SAMPLE_DDL = "events long, eps double, time_ms long"
 
@@ -76,7 +76,7 @@ def monitor_workers(spark: SparkSession, rows: DataFrame, order: tuple[str, ...]
     """Run the monitor over a stored table in order of time; returns its folder."""
     base = work_dir(spark, name)
     folder = stage_replay(spark, rows, os.path.join(base, "input"), rows_per_file, end_marker=False, order=order)
-    stream = replay_stream(spark, folder, schema=rows.schema)
+    stream = replay_batches(spark, folder, rows_per_file, rows.schema)
     start_monitor(stream, os.path.join(base, "out"), os.path.join(base, "checkpoint"), worker, order[0], every).awaitTermination()
     return os.path.join(base, "out")
 

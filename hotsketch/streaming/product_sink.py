@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hotsketch.operators.tables import exists, read_written
 from hotsketch.session import work_dir
 from hotsketch.sources.tables import PURCHASE_SCHEMA, purchases
-from hotsketch.streaming.replay import replay_stream, stage_replay
+from hotsketch.streaming.replay import replay_batches, stage_replay
 
 PARTITIONS = 16
 
@@ -73,7 +73,7 @@ def stream_product_sink(spark: SparkSession, tables_dir: str, partitions: int =
     rows = purchases(spark, tables_dir)
     folder = stage_replay(spark, rows, os.path.join(base, "input"), rows_per_file, end_marker=False)
     sink = ProductSink(spark, os.path.join(base, "sink"), partitions)
-    start_product_sink(replay_stream(spark, folder), sink, os.path.join(base, "checkpoint")).awaitTermination()
+    start_product_sink(replay_batches(spark, folder, rows_per_file), sink, os.path.join(base, "checkpoint")).awaitTermination()
     return sink.read()
 
 
