@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from hotsketch.functions.timefn import epoch_ms
 
-#: Length of a time slice in seconds.
-SLICE_S = 1
+#: Length of a time slice in microseconds: a worker handles few rows in it.
+SLICE_US = 100_000
 
 
 def worker_totals(rows: DataFrame, worker: Sequence[str], time: str) -> DataFrame:
@@ -34,7 +34,7 @@ def nth_rows(rows: DataFrame, worker: Sequence[str], time: str, every: int, befo
     may take their numbers in either order, which changes no result."""
     if every < 1:
         raise ValueError("every must be at least 1")
-    cut = F.floor(F.unix_micros(time) / F.lit(SLICE_S * 1_000_000))
+    cut = F.floor(F.unix_micros(time) / F.lit(SLICE_US))
     sliced = rows.select(*worker, F.col(time).alias("_time"), cut.alias("_slice"))
     counts = sliced.groupBy(*worker, "_slice").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = F.sum("_rows").over(Window.partitionBy(*worker).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
