@@ -37,8 +37,11 @@ from hotsketch.llm.words import INVERSE, mix, powers, prefix_hashes, repeated, s
 
 #: Length of the substrings whose smallest hash marks a piece.
 SEED = 16
-#: Corpus text behind the hashes, and behind the pieces, that one group compares.
-COMPARED_BYTES, SORTED_BYTES = 16 << 20, 2 << 20
+#: Corpus text behind what one group compares, and text of pieces that it sorts at once.
+COMPARED_BYTES, SORTED_BYTES = 16 << 20, 1 << 20
+#: Slices of text that go to the groups together.  The number of groups follows the
+#: corpus, so a row for each slice and group would cost more than the work on it.
+BUNDLED_SLICES = 8
 #: Longest strings that can be told apart: hashes carry the position modulo 128.
 LONGEST = 127 + SEED - 1
 #: Never part of UTF-8 text: ends a piece.
@@ -230,6 +233,43 @@ def tidy(settle: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Tabl
     return run
 
 
+def bundled(made: Iterator[tuple], flag: str) -> Iterator[pa.RecordBatch]:
+    """Rows for the groups, each with what several slices of text have for one of them.
+
+    A slice is: ids and marks of its documents; shard, flag, document, first byte, size
+    and hash of its pieces; and the pieces' text, or None."""
+
+    def rows(waiting: list[tuple]) -> pa.RecordBatch:
+        before = np.cumsum([0] + [len(w[0]) for w in waiting])
+        ids, marks, shard, flags, doc, at, size, value = (np.concatenate(x) for x in list(zip(*waiting, strict=True))[:8])
+        doc = doc + np.repeat(before[:-1], [len(w[4]) for w in waiting])
+        texts = [t for w in waiting for t in w[8]] if waiting[0][8] is not None else None
+        code = shard.astype(np.int64) * 2 + flags
+        order = np.lexsort((doc, code))
+        cuts = [*groups(code[order]).tolist(), len(order)]
+        out: dict[str, list] = {"shard": [], flag: [], "documents": [], "pieces": []} | ({} if texts is None else {"text": []})
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            chosen = order[a:b]
+            head = groups(doc[chosen])
+            present, index = doc[chosen[head]], np.repeat(np.arange(len(head), dtype=np.int32), np.diff(np.append(head, b - a)))
+            row = [int(shard[chosen[0]]), bool(flags[chosen[0]]), squeezed([ids[present], marks[present]]), squeezed([index, at[chosen], size[chosen], value[chosen]])]
+            if texts is not None:
+                row.append(zstandard.ZstdCompressor(level=1).compress(b"".join([texts[i] for i in chosen.tolist()])))
+            for column, x in zip(out.values(), row, strict=True):
+                column.append(x)
+        kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_pydict({k: pa.array(v, kind) for (k, v), kind in zip(out.items(), kinds, strict=False)})
+
+    waiting = []
+    for part in made:
+        waiting.append(part)
+        if len(waiting) == BUNDLED_SLICES:
+            yield rows(waiting)
+            waiting = []
+    if waiting:
+        yield rows(waiting)
+
+
 def candidate_hashes(docs: DataFrame, length: int, shards: int) -> DataFrame:
     """Pieces by shard of their hash, many to a row.
 
@@ -238,7 +278,7 @@ def candidate_hashes(docs: DataFrame, length: int, shards: int) -> DataFrame:
     shard.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         turn = 0
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
@@ -253,25 +293,17 @@ def candidate_hashes(docs: DataFrame, length: int, shards: int) -> DataFrame:
                 shared = ids[doc[begin]] < ids[doc[end]]
                 known = np.repeat(shared, end - begin + 1)
                 witness = np.concatenate([begin[shared], end[shared]])
-                ask = np.concatenate([np.flatnonzero(~known), witness])
-                place = at[ask].copy()
-                place[len(ask) - len(witness) :] = -1
+                chosen = np.concatenate([np.arange(len(doc)), witness])
+                place = at[chosen].astype(np.int32)
+                place[len(doc) :] = -1
+                known = np.append(known, np.zeros(len(witness), bool))
                 turn += 1
-                rows = [(turn % shards, True, np.flatnonzero(known), at[known])] if known.any() else []
-                shard = (value[ask] % np.uint64(shards)).astype(np.int64)
-                order = np.lexsort((doc[ask], shard))
-                ask, place, shard = ask[order], place[order], shard[order]
-                cuts = [*groups(shard), len(shard)]
-                rows += [(int(shard[a]), False, ask[a:b], place[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                short = (value >> np.uint64(32)).astype(np.uint32)
-                out: dict[str, list] = {"shard": [], "known": [], "documents": [], "pieces": []}
-                for number, settled, chosen, places in rows:
-                    present, index = np.unique(doc[chosen], return_inverse=True)
-                    packed_pieces = [index.astype(np.int32), places.astype(np.int32), size[chosen].astype(np.int16), short[chosen]]
-                    for column, x in zip(out.values(), (number, settled, squeezed([ids[present], marks[present]]), squeezed(packed_pieces)), strict=True):
-                        column.append(x)
-                kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_pydict({k: pa.array(v, kind) for (k, v), kind in zip(out.items(), kinds, strict=True)})
+                shard = np.where(known, turn % shards, (value[chosen] % np.uint64(shards)).astype(np.int64))
+                short = (value[chosen] >> np.uint64(32)).astype(np.uint32)
+                yield ids, marks, shard, known, doc[chosen], place, size[chosen].astype(np.int16), short, None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return bundled(made(batches), "known")
 
     return docs.select(*KEY, "text").mapInArrow(run, "shard int, known boolean, documents binary, pieces binary")
 
@@ -330,50 +362,63 @@ def cut_pieces(docs: DataFrame, shared: DataFrame, length: int, shards: int) ->
     """
     every = shared.groupBy(*KEY).agg(F.collect_list("piece").alias("pieces"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         turn = 0
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 flat, begin = flat_bytes(unpacked(part.column("text")))
                 piece = part.column("pieces").flatten().to_numpy()
-                own = {"at": (piece >> 8 & 0xFFFFFFFF).astype(np.int32), "size": (piece & 0xFF) + length, "value": (piece >> 40 & 0xFFFFFF).astype(np.uint32)}
+                at, size, value = (piece >> 8 & 0xFFFFFFFF).astype(np.int32), ((piece & 0xFF) + length).astype(np.int32), (piece >> 40 & 0xFFFFFF).astype(np.uint32)
                 doc = np.repeat(np.arange(part.num_rows), part.column("pieces").value_lengths().to_numpy())
                 ids, marks = (part.column(c).to_numpy() for c in KEY)
-                start, size = begin[doc] + own["at"], own["size"]
+                start = begin[doc] + at
                 # Equal hashes of equal length: the same piece.
                 same = span_hashes(prefix_hashes(flat), start, start + size)
                 order = np.lexsort((ids[doc], same))
                 first = groups(same[order])
                 least = np.empty(len(doc), np.int64)
                 least[order] = np.repeat(ids[doc][order[first]], np.diff(np.append(first, len(order))))
-                lead = ids[doc] == least
-                shard = np.where(lead, own["value"] % np.uint32(shards), shards).astype(np.int64)
-                order = np.lexsort((start, shard))
-                cuts, body, turn = [*groups(shard[order]), len(order)], flat.tobytes(), turn + 1
-                out: dict[str, list] = {"shard": [], "settled": [], "documents": [], "pieces": [], "text": []}
-                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    chosen = order[a:b]
-                    settled = shard[chosen[0]] == shards
-                    if settled:
-                        # Ranges of one document that touch become one.
-                        d, low, high = doc[chosen], start[chosen], (start + size)[chosen]
-                        head = np.flatnonzero(np.append(True, (d[1:] != d[:-1]) | (low[1:] > high[:-1])))
-                        tail = np.append(head[1:], len(d)) - 1
-                        chosen, width = chosen[head], high[tail] - low[head]
-                    present, index = np.unique(doc[chosen], return_inverse=True)
-                    ranges = [index.astype(np.int32), own["at"][chosen], (width if settled else size[chosen]).astype(np.int32), own["value"][chosen]]
-                    spans = [] if settled else zip(start[chosen].tolist(), (start + size)[chosen].tolist(), strict=True)
-                    text = zstandard.ZstdCompressor(level=1).compress(b"".join(body[x:y] for x, y in spans))
-                    made = (turn % shards if settled else int(shard[chosen[0]]), settled, squeezed([ids[present], marks[present]]), squeezed(ranges), text)
-                    for column, x in zip(out.values(), made, strict=True):
-                        column.append(x)
-                kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_pydict({k: pa.array(v, kind) for (k, v), kind in zip(out.items(), kinds, strict=True)})
+                lead = np.flatnonzero(ids[doc] == least)
+                # Ranges of one document that touch become one.
+                rest = np.flatnonzero(ids[doc] != least)
+                rest = rest[np.argsort(start[rest])]
+                low, high = start[rest], (start + size)[rest]
+                head = np.flatnonzero(np.append(True, (doc[rest][1:] != doc[rest][:-1]) | (low[1:] > high[:-1]))) if len(rest) else rest
+                size[rest[head]] = high[np.append(head[1:], len(rest)) - 1] - low[head] if len(rest) else 0
+                chosen, turn = np.concatenate([lead, rest[head]]), turn + 1
+                settled = np.arange(len(chosen)) >= len(lead)
+                shard = np.where(settled, turn % shards, value[chosen] % np.uint32(shards))
+                body = flat.tobytes()
+                texts = [body[x:y] for x, y in zip(start[lead].tolist(), (start + size)[lead].tolist(), strict=True)] + [b""] * len(head)
+                yield ids, marks, shard, settled, doc[chosen], at[chosen], size[chosen], value[chosen], texts
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return bundled(made(batches), "settled")
 
     joined = docs.withColumn("text", packed("text")).join(every, KEY).select(*KEY, "text", "pieces")
     return joined.mapInArrow(run, "shard int, settled boolean, documents binary, pieces binary, text binary")
 
 
+def earlier_in_parts(distinct: pa.Array, owner: np.ndarray, hashed: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``earlier_strings`` over as many parts as the text needs.  Equal strings lie in
+    pieces of equal hash, so each hash goes to one part whole.  Pieces come in order."""
+    size = pc.binary_length(distinct).to_numpy()
+    # A hash that only one piece has leaves nothing to compare.
+    several = np.flatnonzero(repeated(hashed))
+    several = several[np.argsort(hashed[several], kind="stable")]
+    begin = groups(hashed[several])
+    before = np.append(0, np.cumsum(size[several]))[begin]
+    cuts = [*begin[groups(before // SORTED_BYTES)].tolist(), len(several)]
+    found = [(np.zeros(0, np.int64),) * 3]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        chosen = np.sort(several[a:b])
+        of, first, end = earlier_strings(distinct.take(pa.array(chosen)), owner[chosen], length)
+        found.append((chosen[of], first, end))
+    of, first, end = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(of, kind="stable")
+    return of[order], first[order], end[order]
+
+
 def earlier_ranges(cut: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``mark``, ``at``, ``end``: the byte ranges to remove."""
 
@@ -394,12 +439,11 @@ def earlier_ranges(cut: DataFrame, length: int) -> DataFrame:
             piece = coded.indices.to_numpy()
             owner = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
             np.minimum.at(owner, piece, ids)
-            # A hash that only one piece has leaves nothing to compare.
             hashed = np.empty(len(owner), np.uint32)
             hashed[piece] = value
-            several = np.flatnonzero(repeated(hashed))
-            of, first, end = earlier_strings(coded.dictionary.take(pa.array(several)), owner[several], length)
-            of = several[of]
+            distinct = coded.dictionary
+            del text, coded
+            of, first, end = earlier_in_parts(distinct, owner, hashed, length)
             later = ids > owner[piece]
             ranges.append((ids[later], marks[later], at[later], (at + size)[later]))
             # The first holder of a piece loses the parts that other pieces hold earlier.
@@ -469,9 +513,9 @@ def remove_repeated_passages(
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.hash(body).alias("mark"), body.alias("text"), *rest)
     known = docs.where("doc_id is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    compared, sorted_shards = size // COMPARED_BYTES + 1, size // SORTED_BYTES + 1
-    shared = shared_pieces(candidate_hashes(known, length, compared), length)
-    ranges = earlier_ranges(cut_pieces(known, shared, length, sorted_shards), length)
+    shards = size // COMPARED_BYTES + 1
+    shared = shared_pieces(candidate_hashes(known, length, shards), length)
+    ranges = earlier_ranges(cut_pieces(known, shared, length, shards), length)
     ranges = stored(ranges.groupBy(*KEY).agg(F.collect_list(F.struct("at", "end")).alias("ranges")), "passages")
     cut = docs.withColumn("text", packed("text")).join(ranges, KEY, "left").withColumn("cut", cut_out("text", "ranges"))
     removed = F.col("cut.n_bytes") - F.octet_length("cut.kept")

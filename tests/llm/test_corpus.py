@@ -201,3 +201,16 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, small, folder):
             assert docs.columns == before.columns and 0 < docs.count() <= last.count()
     assert docs.select("doc_id").distinct().count() == last.select("doc_id").distinct().count()
     assert docs.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").count() == 0
+
+
+def test_rows_for_groups_do_not_follow_the_slices():
+    slices = [([i], [0], [0, 1, 1], [False, False, True], [0, 0, 0], [i, 5, 9], [60, 61, 62], [7, 8, 9], [b"a%d" % i, b"b", b""]) for i in range(2 * passages.BUNDLED_SLICES)]
+    kinds = (np.int64, np.int32, np.int64, bool, np.int64, np.int32, np.int32, np.uint32)
+    made = (tuple(np.array(x, k) for x, k in zip(s, kinds, strict=False)) + (s[8],) for s in slices)
+    batches = list(passages.bundled(made, "settled"))
+    assert [b.column("shard").to_pylist() for b in batches] == [[0, 1, 1]] * 2
+    ids, _, doc, at, size, value = passages.collected(batches[1].column("documents"), batches[1].column("pieces"), passages.RANGE)
+    second = range(passages.BUNDLED_SLICES, 2 * passages.BUNDLED_SLICES)
+    assert [(ids[d], a) for d, a, v in zip(doc, at, value, strict=True) if v == 7] == [(i, i) for i in second]
+    text = passages.zstandard.ZstdDecompressor().decompress(batches[1].column("text")[0].as_py())
+    assert text == b"".join(b"a%d" % i for i in second)
