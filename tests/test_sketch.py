@@ -1,6 +1,7 @@
 """Sketch laws and the twelve-row stream goldens."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,25 @@ def test_estimate_of_unseen_key_is_zero_on_empty_cells(spark):
     keys = spark.createDataFrame([("a",), ("zzz",)], "k string")
     got = dict(estimate(sk, keys, "k").collect())
     assert got["a"] == 2 and got["zzz"] in (0, 2)
+
+
+def test_groups_counted_over_many_batches_equal_running_estimates(spark):
+    from hotsketch.operators.hotkeys import running_estimates, top_k
+    from hotsketch.operators.shard_counts import shard_lists
+    from hotsketch.operators.sketch import SketchShape
+
+    pick, shape, groups = random.Random(3), SketchShape(4, 3), ["start", "shard"]
+    made = [(pick.choice([1, 2, 2, 2, None]), pick.randrange(2), pick.choice("abcdefgé") * 2, i) for i in range(400)]
+    rows = spark.createDataFrame(made, "start long, shard int, key string, ts long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = {(r.start, r.shard): ([tuple(c) for c in r.candidates], sorted(map(tuple, r.cells))) for r in shard_lists(rows, groups, "key", ["ts"], shape, 3).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    best, cells = running_estimates(rows, groups, "key", ["ts"], shape)
+    expected = {g: ([], []) for g in found}
+    for r in top_k(best, groups, 3).orderBy("rank").collect():
+        expected[r.start, r.shard][0].append((r.estimate, r.key))
+    for r in cells.collect():
+        expected[r.start, r.shard][1].append((r.row, r.col, r.n))
+    assert len(found) == 6 and found == {g: (c, sorted(n)) for g, (c, n) in expected.items()}
