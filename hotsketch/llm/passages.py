@@ -9,7 +9,7 @@ comparing documents in pairs:
    strings have equal smallest hashes, so only pieces whose hash occurs in two
    documents can matter.
 2. Those pieces are cut out and dealt to shards by that hash.  A shard sorts the
-   distinct ones into a Burrows-Wheeler transform and extends its intervals
+   distinct ones that may share a string into a Burrows-Wheeler transform and extends its intervals
    backwards, one byte at a time.  Each round settles the next larger common
    prefix, up to ``length``; suffixes that are still together then begin with
    equal strings.
@@ -399,6 +399,16 @@ def cut_pieces(docs: DataFrame, shared: DataFrame, length: int, shards: int) ->
     return joined.mapInArrow(run, "shard int, settled boolean, documents binary, pieces binary, text binary")
 
 
+def with_repeats(distinct: pa.Array, length: int) -> np.ndarray:
+    """The pieces that hold a string of ``length`` bytes found twice among all of them.
+    Hashes choose them, so one piece too many may come, but none is left out."""
+    flat, at = flat_bytes_of(distinct)
+    count = np.diff(at) - length + 1
+    start = np.arange(count.sum()) + np.repeat(at[:-1] - (np.cumsum(count) - count), count)
+    piece = np.repeat(np.arange(len(count)), count)
+    return np.unique(piece[repeated(span_hashes(prefix_hashes(flat), start, start + length))])
+
+
 def earlier_in_parts(distinct: pa.Array, owner: np.ndarray, hashed: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``earlier_strings`` over as many parts as the text needs.  Equal strings lie in
     pieces of equal hash, so each hash goes to one part whole.  Pieces come in order."""
@@ -412,6 +422,8 @@ def earlier_in_parts(distinct: pa.Array, owner: np.ndarray, hashed: np.ndarray,
     found = [(np.zeros(0, np.int64),) * 3]
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         chosen = np.sort(several[a:b])
+        # Most pieces share a seed with others, but no whole string.
+        chosen = chosen[with_repeats(distinct.take(pa.array(chosen)), length)]
         of, first, end = earlier_strings(distinct.take(pa.array(chosen)), owner[chosen], length)
         found.append((chosen[of], first, end))
     of, first, end = (np.concatenate(x) for x in zip(*found, strict=True))

@@ -106,6 +106,17 @@ def test_removed_passages_equal_brute_force(spark, monkeypatch, shard_bytes, alp
     assert passages.remove_repeated_passages(table.limit(0)).count() == 0
 
 
+def test_only_pieces_with_a_shared_string_are_sorted(monkeypatch):
+    seed, sort, sorted_pieces = b"the shared seed.", passages.earlier_strings, []
+    monkeypatch.setattr(passages, "earlier_strings", lambda pieces, *rest: sorted_pieces.extend(pieces.to_pylist()) or sort(pieces, *rest))
+    apart = [bytes([65 + i]) * 40 + seed + bytes([97 + i]) * 40 for i in range(20)]
+    alike = [b"0" * 20 + seed + b"1" * 20 + end for end in (b"2", b"3")]
+    pieces = passages.pa.array(apart + alike, passages.pa.large_binary())
+    found = passages.earlier_in_parts(pieces, np.arange(22), np.zeros(22, np.uint32), 50)
+    assert sorted_pieces == alike
+    assert [x.tolist() for x in found] == [[21], [0], [56]]
+
+
 @pytest.mark.parametrize("length", [passages.SEED, passages.LONGEST])
 def test_other_lengths_on_repetitive_text(spark, length):
     pick = random.Random(9)
