@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotsketch.functions.hashing import shard_of
-from hotsketch.functions.text import clean_category
+from hotsketch.functions.text import clean_category, no_category
 from hotsketch.functions.timefn import seconds_between, utc_day, utc_hour_start
 from hotsketch.operators.tables import upsert_by_key
 from hotsketch.session import work_dir
@@ -122,11 +122,10 @@ def validation_reason(ev: DataFrame, catalog_ids: DataFrame) -> DataFrame:
     """
     known = catalog_ids.select("product_id", F.lit(True).alias("_known"))
     joined = ev.join(known, "product_id", "left")
-    cleaned = clean_category(F.col("category"))
     reason = (
         F.when(F.col("product_id").isNull(), F.lit("null_product"))
         .when(F.col("_known").isNull(), F.lit("unknown_product"))
-        .when(cleaned.isNull() | (cleaned == ""), F.lit("no_category"))
+        .when(no_category(F.col("category")), F.lit("no_category"))
     )
     return joined.withColumn("reason", reason).drop("_known")
 

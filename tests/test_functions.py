@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hotsketch.functions.hashing import bucket, murmur3_32, shard_of
-from hotsketch.functions.text import clean_category
+from hotsketch.functions.text import clean_category, no_category
 from tests import model
 
 HASH_VECTORS = [
@@ -82,3 +82,12 @@ def test_category_cleaning(spark):
     for i, (raw, expected) in enumerate(CLEANING):
         assert got[i] == expected, raw
         assert model.clean(raw) == expected or raw == "|"
+
+
+def test_paths_without_a_category_have_an_empty_name(spark):
+    paths = [(raw,) for raw, _ in CLEANING] + [("||",), ("|A|",), ("| |",), (" ",), ("||&",)]
+    rows = spark.createDataFrame(paths, "raw string").select(
+        no_category(F.col("raw")).alias("none"), F.coalesce(clean_category(F.col("raw")) == "", F.lit(True)).alias("empty")
+    ).collect()
+    assert [r.none for r in rows] == [r.empty for r in rows]
+    assert sum(r.none for r in rows) == 4
