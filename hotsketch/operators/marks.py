@@ -16,6 +16,8 @@ from hotsketch.functions.timefn import epoch_ms
 
 #: Length of a time slice in microseconds: a worker handles few rows in it.
 SLICE_US = 100_000
+#: From this distance on, N-th rows are so few that the slices with one go to every task.
+BROADCAST_EVERY = 1_000
 
 
 def worker_totals(rows: DataFrame, worker: Sequence[str], time: str) -> DataFrame:
@@ -45,7 +47,10 @@ def nth_rows(rows: DataFrame, worker: Sequence[str], time: str, every: int, befo
     counts = counts.withColumn("_offset", offset)
     holding = counts.where(F.floor((F.col("_offset") + F.col("_rows")) / every) > F.floor(F.col("_offset") / every))
     within = Window.partitionBy(*worker, "_slice").orderBy("_time")
-    numbered = sliced.join(holding.select(*worker, "_slice", "_offset"), [*worker, "_slice"]).withColumn(
+    holding = holding.select(*worker, "_slice", "_offset")
+    # Spark may take the rows for the smaller side and would send them all to the driver.
+    both = sliced.join(F.broadcast(holding), [*worker, "_slice"]) if every >= BROADCAST_EVERY else sliced.hint("merge").join(holding, [*worker, "_slice"])
+    numbered = both.withColumn(
         "n", F.col("_offset") + F.row_number().over(within)
     )
     return numbered.where(F.col("n") % every == 0).select(*worker, "n", epoch_ms(F.col("_time")).alias("ms"))

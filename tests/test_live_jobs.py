@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hotsketch.operators import tables
 from hotsketch.operators.hotkeys import HotKeyParams
+from hotsketch.operators.marks import nth_rows
 from hotsketch.operators.sketch import load_sketch
 from hotsketch.plans import catalog, logs, metrics, sampling, sketches
 from hotsketch.sources.tables import WORKER_EVENT_SCHEMA, purchases, worker_events
@@ -87,6 +88,15 @@ def test_monitored_tables(spark, small):
     assert batch.count() > 20 and rows_of(live) == rows_of(batch)
 
 
+@pytest.mark.parametrize("every", [50, 100_000])
+def test_rows_of_workers_are_never_broadcast(spark, every):
+    rows = spark.createDataFrame(handled(1), WORKER_EVENT_SCHEMA)
+    plan = nth_rows(rows, list(WORKER), "processed_at", every)._jdf.queryExecution().executedPlan().toString()
+    # The right side holds only slices of time with an N-th row.
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("BroadcastHashJoin" not in line or every == 100_000 and "BuildRight" in line for line in joins)
+
+
 def test_run_logs_grow_and_keep_earlier_lines(spark, tmp_path):
     rows, log = handled(2), str(tmp_path / "log")
     table = spark.createDataFrame(rows, WORKER_EVENT_SCHEMA)
