@@ -365,7 +365,8 @@ def cut_pieces(docs: DataFrame, shared: DataFrame, length: int, shards: int) ->
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         turn = 0
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            # The text is packed here and takes about three times the room.
+            for part in slices(batch, "text", 1 << 19):
                 flat, begin = flat_bytes(unpacked(part.column("text")))
                 piece = part.column("pieces").flatten().to_numpy()
                 at, size, value = (piece >> 8 & 0xFFFFFFFF).astype(np.int32), ((piece & 0xFF) + length).astype(np.int32), (piece >> 40 & 0xFFFFFF).astype(np.uint32)
