@@ -104,3 +104,30 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_overlapping_windows_share_their_rows(spark, small):
+    from pyspark.sql import functions as F
+
+    from hotsketch.operators.hotkeys import HotKeyParams, sliding_windows
+    from hotsketch.operators.shard_counts import shard_lists
+    from hotsketch.operators.window_counts import by_stretch, window_summaries
+
+    p, events = HotKeyParams(size_s=600, slide_s=200), hk.purchases(spark, small)
+    rows = hk.keyed_rows(events, p, "category", hk.BATCH_ORDER, hk.key_lookup(events, "category", p)).persist()
+    # Each row is in three windows, but moves again only where two stretches meet.
+    assert by_stretch(rows, hk.BATCH_ORDER, 600_000_000, 200_000_000).count() < 1.3 * rows.count()
+    copied = rows.withColumn("w", sliding_windows(F.col("event_time"), 600, 200)["start"])
+    expected = {
+        (r.w, r.shard): ({(c.row * p.width + c.col, c.n) for c in r.cells}, list(r.candidates))
+        for r in shard_lists(copied, ["w", "shard"], "key", hk.BATCH_ORDER, p.shape, p.k).collect()
+    }
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+        found = window_summaries(rows, hk.BATCH_ORDER, p.shape, p.k, 600, 200).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+        rows.unpersist()
+    assert len(found) == len(expected)
+    assert {(r.window_start, r.shard): ({(i, n) for i, n in enumerate(r.counters) if n}, list(r.candidates)) for r in found} == expected
