heavy_hitter_recall: count each window's purchases once and join them once

Symptom: heavy_hitter_recall moved about 20 times as many bytes between tasks as the purchases take on disk.
Evidence: the exact counts were made twice, each time with two shuffles (per raw path, then per name), and met the listed keys in three joins, one of which sent a row for every window to all tasks.
Fix: rows get their name from the small table of distinct paths and are counted by window and name at once; one full join with the listed keys and a rank within the window give all figures, and a window's end is worked out from its start instead of being moved.
Effect: at 1 GB of input CPU 1377 -> 728 s, shuffle 5.52 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.16 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 6391 -> 3224 s, shuffle 24.80 -> 13.03 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 6.63 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 1444 -> 751 s, shuffle 5.52 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.16 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -21,6 +21,7 @@ from hotsketch.operators.hotkeys import (
     HotKeyParams,
     HotKeyResult,
     alert_message,
+    interval,
     raw_key_table,
     shard_candidates,
     sharded_hot_keys,
@@ -60,13 +61,16 @@ def keyed_rows(
     events: DataFrame, params: HotKeyParams, key: str, order: Sequence[str], lookup: tuple[DataFrame, bool]
 ) -> DataFrame:
     """Rows with a non-null key: ``shard``, ``key`` and the order columns."""
-    table, small = lookup
     base = events.select(F.col(key).alias("_raw"), *order, shard_of(F.col("event_id"), params.shards).alias("shard"))
+    return with_keys(base, key, lookup).select("shard", "key", *order)
+
+
+def with_keys(rows: DataFrame, key: str, lookup: tuple[DataFrame, bool]) -> DataFrame:
+    """``rows`` with the ``key`` of their ``_raw`` value; rows without a key are dropped."""
+    table, small = lookup
     if small:
-        keyed = base.join(F.broadcast(table.select(F.col(key).alias("_raw"), "key")), "_raw")
-    else:
-        keyed = base.withColumn("key", _key_function(key)(F.col("_raw"))).where(F.col("key").isNotNull())
-    return keyed.select("shard", "key", *order)
+        return rows.join(F.broadcast(table.select(F.col(key).alias("_raw"), "key")), "_raw")
+    return rows.withColumn("key", _key_function(key)(F.col("_raw"))).where(F.col("key").isNotNull())
 
 
 def windowed_rows(
@@ -114,10 +118,11 @@ def run_windows(
     key: str = "category",
     time_col: str = "event_time",
     order: Sequence[str] = BATCH_ORDER,
+    lookup: tuple[DataFrame, bool] | None = None,
 ) -> HotKeyResult:
     events = purchases(spark, tables_dir)
     params = sized(events, time_col, params)
-    lookup = key_lookup(events, key, params)
+    lookup = lookup or key_lookup(events, key, params)
     if params.slices == 1:
         return window_hot_keys(keyed_rows(events, params, key, order, lookup), order, params)
     rows = windowed_rows(events, params, key, time_col, order, lookup)
@@ -245,25 +250,29 @@ def hot_categories_by_department(spark: SparkSession, tables_dir: str, **kw) ->
 
 def exact_window_counts(
     spark: SparkSession, tables_dir: str, size_s: float = 10, slide_s: float = 5, key: str = "category",
-    time_col: str = "event_time",
+    time_col: str = "event_time", lookup: tuple[DataFrame, bool] | None = None,
 ) -> DataFrame:
     """Exact rows per window and key: ``window_start, window_end, key, cnt``.
 
-    Rows are counted per raw value first, so the key function runs once per
-    (window, raw value) rather than per row."""
+    With the ``lookup`` of ``key_lookup``, rows are counted by key at once.  Without it
+    they are counted per raw value first, so the key function runs once per (window,
+    raw value) rather than per row.  A window's end follows from its start and is not
+    moved with the counts."""
     ev = purchases(spark, tables_dir)
-    per_raw = (
-        ev.select(F.col(key).alias("_raw"), sliding_windows(F.col(time_col), size_s, slide_s).alias("_w"))
-        .where(F.col("_raw").isNotNull())
-        .groupBy(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "_raw")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return (
-        per_raw.select(*WINDOW, _key_function(key)(F.col("_raw")).alias("key"), "n")
-        .where(F.col("key").isNotNull())
-        .groupBy(*WINDOW, "key")
-        .agg(F.sum("n").cast("long").alias("cnt"))
-    )
+    rows = ev.select(F.col(key).alias("_raw"), time_col).where(F.col("_raw").isNotNull())
+    window = sliding_windows(F.col(time_col), size_s, slide_s)["start"].alias("window_start")
+    if lookup is not None:
+        counts = with_keys(rows, key, lookup).select("key", window).groupBy("window_start", "key").agg(F.count(F.lit(1)).alias("cnt"))
+    else:
+        per_raw = rows.select("_raw", window).groupBy("window_start", "_raw").agg(F.count(F.lit(1)).alias("n"))
+        keyed = per_raw.select("window_start", _key_function(key)(F.col("_raw")).alias("key"), "n").where(F.col("key").isNotNull())
+        counts = keyed.groupBy("window_start", "key").agg(F.sum("n").cast("long").alias("cnt"))
+    return counts.select("window_start", window_end(size_s), "key", "cnt")
+
+
+def window_end(size_s: float) -> Column:
+    """The end of a window of ``size_s`` seconds from its ``window_start``."""
+    return (F.col("window_start") + F.expr(f"INTERVAL {interval(size_s)}")).alias("window_end")
 
 
 def exact_window_top_categories(
@@ -278,25 +287,20 @@ def heavy_hitter_recall(spark: SparkSession, tables_dir: str, k: int = 2, **kw)
     """Per window: how many of the true top keys (ties included) the method
     lists, and its largest overcount among listed keys."""
     params = _params(**kw)
-    ranked = run_windows(spark, tables_dir, params).ranked
-    exact = exact_window_counts(spark, tables_dir, params.size_s, params.slide_s)
-    kth = Window.partitionBy(*WINDOW).orderBy(F.col("cnt").desc())
-    ranked_exact = exact.withColumn("_pos", F.row_number().over(kth))
-    cutoff = ranked_exact.groupBy(*WINDOW).agg(
-        F.min(F.when(F.col("_pos") <= k, F.col("cnt"))).alias("_cut")
-    )
-    truth = exact.join(cutoff, WINDOW).where(F.col("cnt") >= F.col("_cut")).select(*WINDOW, "key", F.lit(True).alias("_true"))
-    listed = ranked.join(exact, [*WINDOW, "key"], "left").select(
-        *WINDOW, "key", (F.col("estimate") - F.coalesce(F.col("cnt"), F.lit(0))).alias("_over"), F.lit(True).alias("_listed")
-    )
-    both = truth.join(listed, [*WINDOW, "key"], "full")
-    out = both.groupBy(*WINDOW).agg(
-        F.count(F.when(F.col("_true"), 1)).cast("int").alias("true_keys"),
-        F.count(F.when(F.col("_true") & F.col("_listed"), 1)).cast("int").alias("found"),
-        F.max("_over").cast("long").alias("max_over"),
+    lookup = key_lookup(purchases(spark, tables_dir), "category", params)
+    ranked = run_windows(spark, tables_dir, params, lookup=lookup).ranked.select("window_start", "key", "estimate")
+    exact = exact_window_counts(spark, tables_dir, params.size_s, params.slide_s, lookup=lookup).select("window_start", "key", "cnt")
+    both = exact.join(ranked, ["window_start", "key"], "full")
+    # A count has fewer than k higher ones exactly if it reaches the k-th highest.
+    place = F.rank().over(Window.partitionBy("window_start").orderBy(F.col("cnt").desc()))
+    true = F.col("cnt").isNotNull() & (F.col("_place") <= k)
+    out = both.select("window_start", "cnt", "estimate", place.alias("_place")).groupBy("window_start").agg(
+        F.count(F.when(true, 1)).cast("int").alias("true_keys"),
+        F.count(F.when(true & F.col("estimate").isNotNull(), 1)).cast("int").alias("found"),
+        F.max(F.col("estimate") - F.coalesce(F.col("cnt"), F.lit(0))).cast("long").alias("max_over"),
     )
     return out.select(
-        *WINDOW, "true_keys", "found",
+        "window_start", window_end(params.size_s), "true_keys", "found",
         (F.col("found") / F.col("true_keys")).cast("double").alias("recall"), "max_over",
     )
 

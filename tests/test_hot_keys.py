@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hotsketch.plans import hot_keys as hk
+from hotsketch.sources.tables import PURCHASE_SCHEMA
 from tests import model
 
 UTC = dt.timezone.utc
@@ -131,3 +132,42 @@ def test_overlapping_windows_share_their_rows(spark, small):
         rows.unpersist()
     assert len(found) == len(expected)
     assert {(r.window_start, r.shard): ({(i, n) for i, n in enumerate(r.counters) if n}, list(r.candidates)) for r in found} == expected
+
+
+def _recall_by_hand(exact, listed, k):
+    """Recall of each window from its exact counts and the estimates of its listed keys."""
+    out = {}
+    for window, counts in exact.items():
+        least = sorted(counts.values(), reverse=True)[:k][-1]
+        true = {key for key, n in counts.items() if n >= least}
+        found = len(true & set(listed[window]))
+        over = max(estimate - counts[key] for key, estimate in listed[window].items())
+        out[window] = (len(true), found, found / len(true), over)
+    return out
+
+
+@pytest.mark.parametrize("k", [1, 2, 50])
+def test_recall_of_odd_purchases(spark, tmp_path, k):
+    # Made-up purchases: ties, repeated ids, two paths of one name, and rows without a name.
+    paths = ["A|Toys", "B|Toys", "A|Pens", "A|USBCables", "", "|", None]
+    start = dt.datetime(2026, 5, 4, tzinfo=UTC)
+    rows = [(i // 2 % 40, start + dt.timedelta(seconds=i * i % 61), paths[(i * i + i // 3) % 7]) for i in range(120)]
+    events = [(i, at, at + dt.timedelta(seconds=n), "P", "P", path) for n, (i, at, path) in enumerate(rows)]
+    spark.createDataFrame(events, PURCHASE_SCHEMA).write.parquet(str(tmp_path / "purchase_events.parquet"))
+    exact, listed = {}, {}
+    for _, at, path in rows:
+        for window in _windows(at, 10, 5) if path is not None else []:
+            counts = exact.setdefault(window, {})
+            counts[model.clean(path)] = counts.get(model.clean(path), 0) + 1
+    for r in hk.heavy_hitters(spark, str(tmp_path)).collect():
+        listed.setdefault(_as_us(r.window_start), {})[r.key] = r.estimate
+    found = hk.heavy_hitter_recall(spark, str(tmp_path), k).collect()
+    assert {_as_us(r.window_start): tuple(r)[2:] for r in found} == _recall_by_hand(exact, listed, k)
+    assert len(found) == len(exact) and {r.window_end - r.window_start for r in found} == {dt.timedelta(seconds=10)}
+
+
+def test_recall_counts_purchases_once(spark, small):
+    plan = hk.heavy_hitter_recall(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "event_time" in line for line in plan.splitlines()) == 1
+    # The number of windows grows with the time that the table covers.
+    assert plan.count("BroadcastExchange") == 1
