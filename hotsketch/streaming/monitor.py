stream_throughput_samples: number only the rows of workers that reach a mark

Symptom: stream_throughput_samples read each micro-batch again up to six times after writing it on, most of it to find out that no worker had reached its next N-th row.
Evidence: the N-th rows and the workers' totals were computed once for the samples and once more for the stored progress, and every row was counted by time slice whether or not its worker was near a mark.
Fix: a micro-batch is counted once for each worker and that small table is kept; only rows of workers whose count passes a multiple of N are numbered, and the N-th rows found are kept for both the samples and the progress. stream_monitor shares this step.
Effect: at 1 GB of input CPU 1318 -> 985 s, shuffle 3.40 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 4.11 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5151 -> 3898 s, shuffle 17.32 -> 16.23 GB, spill 13.12 -> 13.36 GB, read 32.02 -> 23.69 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1274 -> 1022 s, shuffle 3.39 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 4.08 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,11 +1,12 @@
 """A monitor in front of an analysis: rows pass unchanged, and each worker's speed is kept.
 
 Every micro-batch is written on first, so that the next stage never waits for a
-sample.  The rows just written are then measured.  What a worker has handled so far
-(its rows, first time and last mark) is a small table that each micro-batch reads
-from the one before and writes anew.  All three outputs are keyed by micro-batch: one
-that runs again after a failure replaces what it wrote and starts from the same
-table, so nothing is lost or counted twice.
+sample.  The rows just written are then measured: they are counted for each worker, and
+only workers that reach an N-th row are looked at more closely.  What a worker has
+handled so far (its rows, first time and last mark) is a small table that each
+micro-batch reads from the one before and writes anew.  All tables are keyed by
+micro-batch: one that runs again after a failure replaces what it wrote and starts from
+the same table, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -33,25 +34,32 @@ def batch_monitor(out_dir: str, worker: Mapping[str, Column], time: str, every:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark, part = batch.sparkSession, f"batch={batch_id}"
-        passed = os.path.join(out_dir, "rows", part)
-        batch.write.mode("overwrite").parquet(passed)
-        rows = spark.read.schema(batch.schema).parquet(passed).select(*[c.alias(n) for n, c in worker.items()], F.col(time).alias("_at"))
+
+        def written(table: str, content: DataFrame) -> DataFrame:
+            path = os.path.join(out_dir, table, part)
+            content.write.mode("overwrite").parquet(path)
+            return spark.read.schema(content.schema).parquet(path)
+
+        rows = written("rows", batch).select(*[c.alias(n) for n, c in worker.items()], F.col(time).alias("_at"))
 
         seen = worker_totals(rows, names, "_at").drop("last_ms")
         workers = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name in names)
         progress = os.path.join(out_dir, "progress")
         before = read_written(spark, f"{progress}/batch={batch_id - 1}", f"{workers}, rows long, first_ms long, mark_ms long")
-        hits = nth_rows(rows, names, "_at", every, before)
         known = before.select(*names, F.col("rows").alias("_rows"), F.col("first_ms").alias("_first"), "mark_ms")
-        both = seen.join(known, names, "full").select(
+        both = written("counts", seen.join(known, names, "full").select(
             *names,
+            F.coalesce("_rows", F.lit(0)).alias("earlier"),
             (F.coalesce("rows", F.lit(0)) + F.coalesce("_rows", F.lit(0))).alias("rows"),
             F.coalesce("_first", "first_ms").alias("first_ms"),
             "mark_ms",
-        )
+        ).coalesce(1))
+        # The workers with an N-th row in this micro-batch: never more than such rows.
+        reached = both.where(F.floor(F.col("rows") / every) > F.floor(F.col("earlier") / every)).select(*names)
+        hits = written("marks", nth_rows(rows.join(F.broadcast(reached), names, "left_semi"), names, "_at", every, before))
         throughput(hits, both, names, every).write.mode("overwrite").parquet(os.path.join(out_dir, "samples", part))
         last = hits.groupBy(*names).agg(F.max("ms").alias("_last"))
-        marked = both.join(last, names, "left").withColumn("mark_ms", F.coalesce("_last", "mark_ms")).drop("_last")
+        marked = both.drop("earlier").join(last, names, "left").withColumn("mark_ms", F.coalesce("_last", "mark_ms")).drop("_last")
         marked.coalesce(1).write.mode("overwrite").parquet(f"{progress}/{part}")
 
     return handle

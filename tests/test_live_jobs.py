@@ -88,6 +88,32 @@ def test_monitored_tables(spark, small):
     assert batch.count() > 20 and rows_of(live) == rows_of(batch)
 
 
+def test_only_workers_that_reach_an_nth_row_are_looked_at_closely(spark, tmp_path, monkeypatch):
+    looked_at = []
+
+    def watched(rows, *args):
+        looked_at.append({r.core for r in rows.select("core").distinct().collect()})
+        return nth_rows(rows, *args)
+
+    monkeypatch.setattr(monitor, "nth_rows", watched)
+    step = monitor.batch_monitor(str(tmp_path), {"core": F.col("core")}, "at", 4)
+    # Core 2 stops short of its fourth row until the last micro-batch; some rows come twice or name no core.
+    batches = [[1, 1, 1, 1, 1, 2, None, None, None, None], [2, 2, 1], [], [None, 1, 1, 2]]
+    at = 0
+    for i, cores in enumerate(batches):
+        rows = []
+        for core in cores:
+            at += core or 0
+            rows.append((core, START + dt.timedelta(seconds=at)))
+        step(spark.createDataFrame(rows, "core long, at timestamp"), i)
+    assert looked_at == [{1}, set(), set(), {1, 2}]
+    found = rows_of(spark.read.parquet(f"{tmp_path}/samples").select("core", "events", "eps", "time_ms"))
+    assert found == [(1, 4, 4000 / 3000, 3000), (1, 8, 4000 / 10_000, 13_000), (2, 4, 4000 / 9000, 9000)]
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == sum(map(len, batches))
+    last = spark.read.parquet(f"{tmp_path}/progress/batch=3").where("core is not null")
+    assert rows_of(last.select("core", "rows")) == [(1, 8), (2, 4)]
+
+
 @pytest.mark.parametrize("every", [50, 100_000])
 def test_rows_of_workers_are_never_broadcast(spark, every):
     rows = spark.createDataFrame(handled(1), WORKER_EVENT_SCHEMA)
